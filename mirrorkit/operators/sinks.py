@@ -40,6 +40,24 @@ def describe_columns(df: DataFrame) -> DataFrame:
     )
 
 
+OVERWRITE_MODE_CONF = "spark.sql.sources.partitionOverwriteMode"
+
+
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace only the partitions of ``table`` that ``df`` has rows for.
+
+    ``insertInto`` takes the overwrite mode from the session, so it is set to dynamic
+    for this write and restored afterwards.
+    """
+    conf = df.sparkSession.conf
+    previous = conf.get(OVERWRITE_MODE_CONF, "static")
+    conf.set(OVERWRITE_MODE_CONF, "dynamic")
+    try:
+        df.write.insertInto(table, overwrite=True)
+    finally:
+        conf.set(OVERWRITE_MODE_CONF, previous)
+
+
 @dataclass
 class WriteResult:
     table_name: str
@@ -63,7 +81,7 @@ class Target:
         return quote_ident(self.namespace, check_name(name))
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(check_name(name), self.namespace)
+        return self.spark.catalog.tableExists(f"{self.namespace}.{check_name(name)}")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))

@@ -57,7 +57,7 @@ class CatalogSource:
         return self.spark.table(quote_ident(self.namespace, name))
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(check_name(name), self.namespace)
+        return self.spark.catalog.tableExists(f"{self.namespace}.{check_name(name)}")
 
 
 def scan_table(source, name: str) -> DataFrame:
