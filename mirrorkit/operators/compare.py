@@ -198,3 +198,55 @@ def sampled_replica_check(source: DataFrame, target: DataFrame, fraction: float
     return source.sparkSession.createDataFrame(
         [(n, k, rate, low, high)],
         "sampled_rows bigint, mismatched_rows bigint, mismatch_rate double, low double, high double")
+
+
+REPLICA_DIFF_BY_KEY_SQL = """
+WITH k AS (SELECT shopper_id FROM shopper UNION SELECT shopper_id FROM shopper_replica),
+t AS (SELECT r.shopper_id, COUNT(*) AS n,
+             COUNT(*) FILTER (WHERE s IS NOT DISTINCT FROM r) AS n_eq
+      FROM shopper_replica r LEFT JOIN shopper s ON s.shopper_id = r.shopper_id
+      GROUP BY r.shopper_id)
+SELECT k.shopper_id,
+       CASE WHEN t.n IS NULL THEN 'missing'
+            WHEN k.shopper_id NOT IN (SELECT shopper_id FROM shopper) THEN 'extra'
+            WHEN t.n = 1 AND t.n_eq = 1 THEN 'same'
+            WHEN t.n > 1 AND t.n_eq = t.n THEN 'duplicated'
+            ELSE 'changed' END AS status,
+       COALESCE(t.n, 0) AS replica_rows
+FROM k LEFT JOIN t USING (shopper_id)
+"""
+
+CHUNK_CHECKSUMS_SQL = """
+WITH s AS (SELECT *, CAST(floor((shopper_id - 1) / 10000) * 10000 + 1 AS BIGINT) AS chunk_start
+           FROM shopper),
+r AS (SELECT *, CAST(floor((shopper_id - 1) / 10000) * 10000 + 1 AS BIGINT) AS chunk_start
+      FROM shopper_replica),
+sc AS (SELECT chunk_start, COUNT(*) AS n FROM s GROUP BY 1),
+rc AS (SELECT chunk_start, COUNT(*) AS n FROM r GROUP BY 1),
+d AS (SELECT chunk_start FROM (SELECT * FROM s EXCEPT ALL SELECT * FROM r) x
+      UNION SELECT chunk_start FROM (SELECT * FROM r EXCEPT ALL SELECT * FROM s) y)
+SELECT chunk_start, COALESCE(sc.n, 0) AS source_rows, COALESCE(rc.n, 0) AS target_rows,
+       chunk_start IN (SELECT chunk_start FROM d) AS differs
+FROM sc FULL OUTER JOIN rc USING (chunk_start)
+"""
+
+REPLICA_LAG_SQL = """
+WITH m AS (SELECT (SELECT MAX(date_upd) FROM shopper) AS s, (SELECT MAX(date_upd) FROM shopper_replica) AS t)
+SELECT 'shopper' AS table_name, s AS source_max_upd, t AS target_max_upd,
+       (epoch_us(s) - epoch_us(t)) / 1e6 AS lag_seconds,
+       (SELECT COUNT(*) FROM shopper x
+          JOIN (SELECT shopper_id, MAX(date_upd) AS mu FROM shopper_replica GROUP BY 1) y USING (shopper_id)
+         WHERE y.mu < x.date_upd) AS stale_keys
+FROM m
+"""
+
+# Columns of the order table whose profile is stated in SQL below.
+ORDER_COLUMNS = ["order_id", "reference", "shopper_id", "shop_id", "cart_id", "currency_iso",
+                 "payment_module", "total_products", "total_shipping", "total_paid",
+                 "conversion_rate", "valid", "current_state", "gift_message", "delivery_date",
+                 "date_add", "date_upd"]
+
+TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS position, COUNT(*) AS rows, "
+    f"COUNT(*) - COUNT({c}) AS null_count, COUNT(DISTINCT {c}) AS distinct_count FROM shop_order"
+    for i, c in enumerate(ORDER_COLUMNS))
