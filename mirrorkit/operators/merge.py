@@ -9,6 +9,7 @@ without rows are dropped. Re-running a merge with the same changes changes nothi
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,10 @@ from mirrorkit.operators.sinks import Target, overwrite_partitions
 from mirrorkit.session import new_run_id
 
 KEY_BUCKET = "_key_bucket"
-DEFAULT_BUCKETS = 64
+BUCKETS_PROPERTY = "mirrorkit.key_buckets"
+# Rows per key bucket when a keyed table is created; a merge rewrites whole buckets.
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 8192
 
 
 def key_bucket(key: str, buckets: int) -> F.Column:
@@ -33,7 +37,7 @@ class KeyedTable:
     target: Target
     name: str
     key: str
-    buckets: int = DEFAULT_BUCKETS
+    buckets: int | None = None
 
     @property
     def version(self) -> str:
@@ -42,11 +46,28 @@ class KeyedTable:
             raise LookupError(f"keyed table {self.name!r} is not published")
         return v
 
+    @classmethod
+    def open(cls, target: Target, name: str, key: str) -> "KeyedTable":
+        """A keyed table published earlier, with the bucket count it was created with."""
+        buckets = target.table_property(name, BUCKETS_PROPERTY)
+        if buckets is None:
+            raise LookupError(f"{name!r} is not a keyed table")
+        return cls(target, name, key, int(buckets))
+
     def create(self, rows: DataFrame) -> None:
-        """Replace the table with ``rows``, clustered into key buckets."""
+        """Replace the table with ``rows``, clustered into key buckets.
+
+        Unless given, the bucket count follows the row count, so that one bucket holds
+        about ``ROWS_PER_BUCKET`` rows and a merge rewrites little more than it changes.
+        """
+        if self.buckets is None:
+            n = rows.count()
+            self.buckets = max(1, min(MAX_BUCKETS, math.ceil(n / ROWS_PER_BUCKET)))
         staged = rows.withColumn(KEY_BUCKET, key_bucket(self.key, self.buckets))
+        staged = staged.repartition(self.buckets, KEY_BUCKET)
         version, _ = self.target.stage(staged, self.name, partition_by=[KEY_BUCKET])
-        self.target.publish(self.name, version, columns=rows.columns)
+        self.target.publish(self.name, version, columns=rows.columns,
+                            properties={BUCKETS_PROPERTY: str(self.buckets)})
 
     def read(self) -> DataFrame:
         return self.target.read(self.name)
@@ -58,6 +79,8 @@ class KeyedTable:
         holds keys in a column named like the table's key. A key in both is upserted.
         """
         spark = self.target.spark
+        if self.buckets is None:
+            self.buckets = int(self.target.table_property(self.name, BUCKETS_PROPERTY))
         full = quote_ident(self.target.namespace, self.version)
         columns = self.read().columns
         parts = []
@@ -81,8 +104,8 @@ class KeyedTable:
             new_rows = kept.unionByName(
                 upserts.select(*columns).withColumn(KEY_BUCKET, key_bucket(self.key, self.buckets)))
         stage = f"{self.version}__merge_{new_run_id()}"
-        self.target.stage(new_rows.select(*columns, KEY_BUCKET), stage,
-                          partition_by=[KEY_BUCKET], version=stage)
+        new_rows = new_rows.select(*columns, KEY_BUCKET).repartition(len(touched), KEY_BUCKET)
+        self.target.stage(new_rows, stage, partition_by=[KEY_BUCKET], version=stage)
         staged = spark.table(quote_ident(self.target.namespace, stage))
         overwrite_partitions(staged, full)
         filled = {r[0] for r in staged.select(KEY_BUCKET).distinct().collect()}

@@ -101,15 +101,7 @@ class Target:
 
     def current_version(self, name: str) -> str | None:
         """The version table behind a published name, or None if it is not published."""
-        if not self.exists(name):
-            return None
-        rows = self.spark.sql(
-            f"SHOW TBLPROPERTIES {self.qualified(name)} ('{CURRENT_VERSION_PROPERTY}')"
-        ).collect()
-        value = rows[0]["value"] if rows else None
-        if value is None or value.startswith("Table ") or "does not have property" in value:
-            return None
-        return value
+        return self.table_property(name, CURRENT_VERSION_PROPERTY)
 
     def new_version_name(self, name: str) -> str:
         return f"{check_name(name)}__v{new_run_id()}"
@@ -126,15 +118,27 @@ class Target:
         writer.saveAsTable(quote_ident(self.namespace, version))
         return version, int(obs.get["rows"])
 
-    def publish(self, name: str, version: str, columns: list[str] | None = None) -> None:
+    def publish(self, name: str, version: str, columns: list[str] | None = None,
+                properties: dict[str, str] | None = None) -> None:
         """Point the published name at ``version``; only the listed columns are shown."""
         cols = "*" if columns is None else ", ".join(quote_ident(c) for c in columns)
+        props = {CURRENT_VERSION_PROPERTY: version, **(properties or {})}
+        text = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(name)} "
-            f"TBLPROPERTIES ('{CURRENT_VERSION_PROPERTY}' = '{version}') "
+            f"CREATE OR REPLACE VIEW {self.qualified(name)} TBLPROPERTIES ({text}) "
             f"AS SELECT {cols} FROM {quote_ident(self.namespace, version)}"
         )
 
+    def table_property(self, name: str, key: str) -> str | None:
+        """A property of a published view, or None."""
+        if not self.exists(name):
+            return None
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)} ('{key}')").collect()
+        value = rows[0]["value"] if rows else None
+        if value is None or value.startswith("Table ") or "does not have property" in value:
+            return None
+        return value
+
     def replace(self, df: DataFrame, name: str) -> WriteResult:
         """Replace the rows and schema of ``name``: stage the new table, then publish it."""
         version, rows = self.stage(df, name)
