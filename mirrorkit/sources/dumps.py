@@ -176,8 +176,10 @@ def decode_rows(lines: DataFrame, schema: StructType, table: str | None = None,
     wrong width or a value that does not convert fails the job instead of loading.
     """
     st = insert_statements(lines, table).where(F.col("complete"))
+    # Values are split inside the generator, so each tuple is split once however many
+    # column expressions read it.
     rows = st.select("dump_file", "line_no",
-                     F.posexplode("tuples").alias("tuple_no", "_t")).withColumn("_v", _values(F.col("_t")))
+                     F.posexplode(F.transform("tuples", _values)).alias("tuple_no", "_v"))
     n = len(schema.fields)
     cols = []
     for i, f in enumerate(schema.fields):
