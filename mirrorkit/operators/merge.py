@@ -54,11 +54,14 @@ class KeyedTable:
             raise LookupError(f"{name!r} is not a keyed table")
         return cls(target, name, key, int(buckets))
 
-    def create(self, rows: DataFrame) -> None:
+    def create(self, rows: DataFrame, visible: list[str] | None = None,
+               where: str | None = None) -> None:
         """Replace the table with ``rows``, clustered into key buckets.
 
         Unless given, the bucket count follows the row count, so that one bucket holds
         about ``ROWS_PER_BUCKET`` rows and a merge rewrites little more than it changes.
+        ``visible`` and ``where`` choose the columns and rows readers see; the others
+        (row versions, deletion markers) stay in the table for later merges.
         """
         if self.buckets is None:
             n = rows.count()
@@ -66,8 +69,13 @@ class KeyedTable:
         staged = rows.withColumn(KEY_BUCKET, key_bucket(self.key, self.buckets))
         staged = staged.repartition(self.buckets, KEY_BUCKET)
         version, _ = self.target.stage(staged, self.name, partition_by=[KEY_BUCKET])
-        self.target.publish(self.name, version, columns=rows.columns,
-                            properties={BUCKETS_PROPERTY: str(self.buckets)})
+        self.target.publish(self.name, version, columns=visible or rows.columns,
+                            properties={BUCKETS_PROPERTY: str(self.buckets)}, where=where)
+
+    def stored(self) -> DataFrame:
+        """All stored rows and columns, hidden ones included, without the bucket column."""
+        full = self.target.spark.table(quote_ident(self.target.namespace, self.version))
+        return full.drop(KEY_BUCKET)
 
     def read(self) -> DataFrame:
         return self.target.read(self.name)
@@ -82,7 +90,7 @@ class KeyedTable:
         if self.buckets is None:
             self.buckets = int(self.target.table_property(self.name, BUCKETS_PROPERTY))
         full = quote_ident(self.target.namespace, self.version)
-        columns = self.read().columns
+        columns = [c for c in spark.table(full).columns if c != KEY_BUCKET]
         parts = []
         if upserts is not None:
             parts.append(upserts.select(self.key))

@@ -119,14 +119,18 @@ class Target:
         return version, int(obs.get["rows"])
 
     def publish(self, name: str, version: str, columns: list[str] | None = None,
-                properties: dict[str, str] | None = None) -> None:
-        """Point the published name at ``version``; only the listed columns are shown."""
+                properties: dict[str, str] | None = None, where: str | None = None) -> None:
+        """Point the published name at ``version``; only the listed columns are shown.
+
+        ``where`` is a SQL condition on the version table's columns that hides rows.
+        """
         cols = "*" if columns is None else ", ".join(quote_ident(c) for c in columns)
         props = {CURRENT_VERSION_PROPERTY: version, **(properties or {})}
         text = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
+        cond = f" WHERE {where}" if where else ""
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.qualified(name)} TBLPROPERTIES ({text}) "
-            f"AS SELECT {cols} FROM {quote_ident(self.namespace, version)}"
+            f"AS SELECT {cols} FROM {quote_ident(self.namespace, version)}{cond}"
         )
 
     def table_property(self, name: str, key: str) -> str | None:
