@@ -61,16 +61,17 @@ def replica_diff_by_key(source: DataFrame, target: DataFrame, key: str) -> DataF
     source row of their key over all columns, nulls equal to nulls.
     """
     cols = [c for c in source.columns if c != key]
-    s = source.select(key, F.struct(*cols).alias("_s"))
-    t = target.select(key, F.struct(*cols).alias("_t"))
-    # Target rows are reduced to distinct rows with their counts before the join.
-    t_rows = t.groupBy(key, "_t").agg(F.count(F.lit(1)).alias("_n"))
-    joined = s.join(t_rows, key, "full_outer")
-    per_key = joined.groupBy(key).agg(
-        F.max(F.col("_s").isNotNull().cast("int")).alias("_in_src"),
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("replica_rows"),
-        F.coalesce(F.sum(F.when(F.col("_s").eqNullSafe(F.col("_t")), F.col("_n"))), F.lit(0))
-        .alias("_equal"),
+    s = _comparable(source).select(key, F.struct(*cols).alias("_r"),
+                                   F.lit(1).alias("_sn"), F.lit(0).alias("_tn"))
+    t = _comparable(target).select(key, F.struct(*cols).alias("_r"),
+                                   F.lit(0).alias("_sn"), F.lit(1).alias("_tn"))
+    # One shuffle by key: both groupings below are clustered by key already.
+    both = s.unionByName(t).repartition(key)
+    rows = both.groupBy(key, "_r").agg(F.sum("_sn").alias("_sn"), F.sum("_tn").alias("_tn"))
+    per_key = rows.groupBy(key).agg(
+        F.max((F.col("_sn") > 0).cast("int")).alias("_in_src"),
+        F.sum("_tn").alias("replica_rows"),
+        F.coalesce(F.sum(F.when(F.col("_sn") > 0, F.col("_tn"))), F.lit(0)).alias("_equal"),
     )
     status = (
         F.when(F.col("replica_rows") == 0, "missing")
