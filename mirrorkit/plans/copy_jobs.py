@@ -171,3 +171,64 @@ def copied_shop_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     for name in ("shopper", "shop_order"):
         sync_table(source, target, name)
     return target.sql(COPIED_SHOP_REVENUE_SQL)
+
+
+# What the copy jobs return, stated over the source tables.
+SCAN_TABLE_SQL = "SELECT * FROM shopper"
+SHOPPER_COPY_SQL = "SELECT * FROM shopper"
+ORDER_COPY_SQL = "SELECT * FROM shop_order"
+SCAN_PAGE_SQL = "SELECT * FROM shop_order ORDER BY order_id LIMIT 500 OFFSET 500"
+SCAN_CHUNKED_SQL = """
+SELECT *, CAST((row_number() OVER (ORDER BY order_id) - 1) // 100000 AS BIGINT) AS chunk_id
+FROM shop_order
+"""
+CHUNK_BOUNDARIES_SQL = """
+SELECT chunk_id, MIN(order_id) AS first_key, MAX(order_id) AS last_key, COUNT(*) AS rows
+FROM (SELECT order_id,
+             CAST((row_number() OVER (ORDER BY order_id) - 1) // 100000 AS BIGINT) AS chunk_id
+      FROM shop_order) c
+GROUP BY chunk_id
+"""
+WRITE_APPEND_SQL = """
+SELECT * FROM shop_order WHERE date_add < TIMESTAMP '2024-07-01 00:00:00'
+UNION ALL
+SELECT * FROM shop_order WHERE date_add >= TIMESTAMP '2024-01-01 00:00:00'
+"""
+SNAPSHOT_TO_PARTITIONED_FOLDER_SQL = "SELECT *, strftime(date_add, '%Y-%m') AS order_month FROM shop_order"
+SYNC_REPORT_SQL = """
+SELECT 'shopper' AS table_name,
+       (SELECT COUNT(*) FROM shopper) AS source_rows,
+       (SELECT COUNT(*) FROM shopper_replica) AS target_rows,
+       (SELECT COUNT(*) FROM (SELECT * FROM shopper EXCEPT ALL SELECT * FROM shopper_replica) m)
+         AS missing_rows,
+       (SELECT COUNT(*) FROM (SELECT * FROM shopper_replica EXCEPT ALL SELECT * FROM shopper) e)
+         AS extra_rows,
+       (SELECT COUNT(*) FROM (SELECT * FROM shopper EXCEPT ALL SELECT * FROM shopper_replica) m) = 0
+       AND (SELECT COUNT(*) FROM (SELECT * FROM shopper_replica EXCEPT ALL SELECT * FROM shopper) e) = 0
+         AS in_sync
+"""
+PARSE_REFRESH_GROUPS_SQL = """
+WITH items AS (
+  SELECT group_name, trim(unnest(string_split(table_list, ','))) AS table_name,
+         generate_subscripts(string_split(table_list, ','), 1) AS raw_pos
+  FROM refresh_schedule),
+firsts AS (SELECT group_name, table_name, MIN(raw_pos) AS raw_pos FROM items
+           WHERE length(table_name) > 0 GROUP BY 1, 2)
+SELECT group_name,
+       CAST(row_number() OVER (PARTITION BY group_name ORDER BY raw_pos) AS INTEGER) AS position,
+       table_name, regexp_full_match(table_name, '[A-Za-z0-9_]+') AS valid
+FROM firsts
+"""
+SYNC_HOURLY_SQL = """
+SELECT 'shopper' AS table_name, COUNT(*) AS source_rows, COUNT(*) AS target_rows FROM shopper
+UNION ALL SELECT 'shop_order', COUNT(*), COUNT(*) FROM shop_order
+UNION ALL SELECT 'order_voucher', COUNT(*), COUNT(*) FROM order_voucher
+"""
+SYNC_DAILY_SQL = """
+SELECT 'storefront' AS table_name, COUNT(*) AS source_rows, COUNT(*) AS target_rows FROM storefront
+UNION ALL SELECT 'voucher', COUNT(*), COUNT(*) FROM voucher
+"""
+SYNC_WEEKLY_SQL = """
+SELECT 'shopper_replica' AS table_name, COUNT(*) AS source_rows, COUNT(*) AS target_rows
+FROM shopper_replica
+"""

@@ -72,3 +72,25 @@ def dump_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     write_dump(ParquetSource(spark, source_dir).read("shopper"), folder, "shopper",
                create=True, rows_per_insert=100)
     return read_dump(spark, folder, "shopper")
+
+
+# The INSERT lines of the storefront export, built by string concatenation.
+DUMP_EXPORT_TABLE_SQL = """
+WITH q AS (
+  SELECT *, replace(replace(replace(replace(replace(replace(replace(
+    name, '\\', '\\\\'), '''', '\\'''), '"', '\\"'), chr(10), '\\n'), chr(13), '\\r'),
+    chr(0), '\\0'), chr(26), '\\Z') AS n,
+  replace(replace(replace(replace(replace(replace(replace(
+    domain, '\\', '\\\\'), '''', '\\'''), '"', '\\"'), chr(10), '\\n'), chr(13), '\\r'),
+    chr(0), '\\0'), chr(26), '\\Z') AS d,
+  replace(replace(replace(replace(replace(replace(replace(
+    theme_name, '\\', '\\\\'), '''', '\\'''), '"', '\\"'), chr(10), '\\n'), chr(13), '\\r'),
+    chr(0), '\\0'), chr(26), '\\Z') AS t
+  FROM storefront)
+SELECT 'INSERT INTO `storefront` VALUES (' || shop_id || ',' || shop_group_id || ','
+       || coalesce('''' || n || '''', 'NULL') || ',' || coalesce('''' || d || '''', 'NULL') || ','
+       || coalesce('''' || t || '''', 'NULL') || ',' || active || ',' || deleted || ');' AS line
+FROM q
+"""
+
+DUMP_ROUND_TRIP_SQL = "SELECT * FROM shopper"

@@ -7,7 +7,8 @@ resurrect nor overwrite them; a redelivered change is never newer than itself. T
 outcome therefore does not depend on batching, arrival order or restarts.
 
 Windowed counts: hourly windows of commit time, counting a change when its earliest
-copy arrives before the window's end plus one hour. Records arrive in arrival order,
+copy arrives before the window's end plus one hour; copies are records of one change id,
+table and window. Records arrive in arrival order,
 so a watermark of two hours on the window's closing time never drops a record that
 still counts, and it lets Spark drop the state of windows once they are closed.
 """
@@ -78,6 +79,11 @@ def apply_change_stream(spark: SparkSession, feed_folder: str, feed_schema, copy
     run_available(feed.writeStream.foreachBatch(each), checkpoint)
 
 
+def _delay(disorder: str) -> str:
+    """Watermark delay: the two hours a window stays open plus the allowed disorder."""
+    return f"2 hours {disorder}".strip()
+
+
 def _micros(ts: F.Column) -> F.Column:
     return F.timestamp_diff("MICROSECOND", _epoch(), ts)
 
@@ -88,8 +94,14 @@ COUNTS_SCHEMA = StructType([StructField("source_table", StringType()),
 
 
 def windowed_change_counts(spark: SparkSession, feed_folder: str, feed_schema, log: BatchLog,
-                           checkpoint: str, files_per_batch: int = 1) -> None:
-    """Count changes per table and commit hour as they stream in; results go to ``log``."""
+                           checkpoint: str, files_per_batch: int = 1,
+                           disorder: str = "0 seconds") -> None:
+    """Count changes per table and commit hour as they stream in; results go to ``log``.
+
+    Records are expected in arrival order; ``disorder`` is how far, in arrival time, a
+    record may come after records that arrived later than it. It widens the watermark,
+    and so the time a closed window's state is kept.
+    """
     feed = (spark.readStream.schema(feed_schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(feed_folder))
     start = F.floor(_micros(F.col("commit_ts")) / HOUR_US) * HOUR_US
@@ -97,8 +109,8 @@ def windowed_change_counts(spark: SparkSession, feed_folder: str, feed_schema, l
     counted = (feed.withColumn("close_us", close.cast("long"))
                .where(_micros(F.col("arrival_ts")) < F.col("close_us"))
                .withColumn("close_ts", F.timestamp_micros("close_us"))
-               .withWatermark("close_ts", "2 hours")
-               .dropDuplicates(["change_id", "close_ts"])
+               .withWatermark("close_ts", _delay(disorder))
+               .dropDuplicates(["change_id", "source_table", "close_ts"])
                .groupBy("source_table", "close_ts")
                .agg(F.count(F.lit(1)).alias("changes")))
 
