@@ -17,7 +17,8 @@ ordered by a hash of the whole row, which keeps ranks distinct but arbitrary amo
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, field
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
@@ -34,12 +35,29 @@ MAX_BUCKETS = 200_000
 TOP_K_PAGE_LIMIT = 100_000
 
 
+@dataclass
+class Buckets:
+    """Split points on the first key column, and key values that hold several buckets.
+
+    A value that several quantile cut points fall on holds about that many buckets of
+    rows; its rows are split again by ranges of the row hash, which is the order used
+    among equal keys, so ranks stay exact while no bucket grows past its share.
+    """
+
+    splits: list[float] = field(default_factory=list)
+    heavy: dict[float, int] = field(default_factory=dict)
+
+    @property
+    def fan(self) -> int:
+        return max(self.heavy.values(), default=0) + 1
+
+
 @dataclass
 class RankPlan:
-    """The bucket splits and per-bucket offsets of one ranking, small enough to keep."""
+    """The buckets and per-bucket offsets of one ranking, small enough to keep."""
 
-    splits: list[float]
-    offsets: DataFrame  # bucket int, bucket_rows long, offset long, first_rank, last_rank
+    buckets: Buckets
+    offsets: DataFrame  # _bucket long, offset long
 
 
 def _as_list(order_by) -> list[str]:
@@ -66,33 +84,56 @@ def _numeric_key(df: DataFrame, key: str) -> F.Column | None:
 
 
 def plan_buckets(df: DataFrame, order_by, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                 rows: int | None = None) -> list[float]:
-    """Split points on the first key column that cut ``df`` into similar-sized buckets."""
-    key = _as_list(order_by)[0]
+                 rows: int | None = None) -> Buckets:
+    """Buckets of about ``rows_per_bucket`` rows on the first key column."""
+    keys = _as_list(order_by)
     n = df.count() if rows is None else rows
-    buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
-    buckets = min(buckets, MAX_BUCKETS)
-    if buckets == 1 or _numeric_key(df, key) is None:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
-    rel_err = 1.0 / (4 * buckets)
-    cuts = df.select(_numeric_key(df, key).alias("k")).approxQuantile("k", probs, rel_err)
-    return sorted({c for c in cuts if c is not None and not math.isnan(c)})
-
-
-def with_bucket(df: DataFrame, order_by, splits: list[float]) -> DataFrame:
+    count = max(1, math.ceil(n / max(1, rows_per_bucket)))
+    count = min(count, MAX_BUCKETS)
+    if count == 1 or _numeric_key(df, keys[0]) is None:
+        return Buckets()
+    probs = [i / count for i in range(1, count)]
+    rel_err = 1.0 / (4 * count)
+    cuts = df.select(_numeric_key(df, keys[0]).alias("k")).approxQuantile("k", probs, rel_err)
+    cuts = [c for c in cuts if c is not None and not math.isnan(c)]
+    repeats = Counter(cuts)
+    # Equal keys can only be split when the key is a single column: the row hash is then
+    # the whole order among them.
+    heavy = ({v: c + 1 for v, c in repeats.items() if c > 1} if len(keys) == 1 else {})
+    return Buckets(sorted(repeats), heavy)
+
+
+def with_bucket(df: DataFrame, order_by, buckets: Buckets) -> DataFrame:
     """Add the ranking bucket of each row (0 when there is a single bucket)."""
     key = _as_list(order_by)[0]
-    if not splits:
-        return df.withColumn(BUCKET, F.lit(0))
+    if not buckets.splits:
+        return df.withColumn(BUCKET, F.lit(0).cast("long"))
     tmp = "_bucket_key"
     # Null keys sort first, so they go to the first bucket with the smallest keys.
     keyed = df.withColumn(tmp, F.coalesce(_numeric_key(df, key), F.lit(-math.inf)))
     bucketizer = Bucketizer(
-        splits=[-math.inf] + splits + [math.inf], inputCol=tmp, outputCol=BUCKET,
+        splits=[-math.inf] + buckets.splits + [math.inf], inputCol=tmp, outputCol=BUCKET,
         handleInvalid="keep",
     )
-    return bucketizer.transform(keyed).withColumn(BUCKET, F.col(BUCKET).cast("int")).drop(tmp)
+    out = bucketizer.transform(keyed)
+    fan = buckets.fan
+    sub = F.lit(0)
+    if buckets.heavy:
+        # Position of the row hash in [0, 1), cut into ``parts`` equal ranges.
+        where = F.col(tmp)
+        share = _tiebreak(df).cast("double") / F.lit(2.0 ** 64) + F.lit(0.5)
+        for value, parts in buckets.heavy.items():
+            part = F.least(F.floor(share * parts), F.lit(parts - 1))
+            sub = F.when(where == F.lit(value), part).when(
+                (where > F.lit(value)) & (F.col(BUCKET) == F.lit(float(_bucket_of(buckets, value)))),
+                F.lit(parts)).otherwise(sub)
+    composite = F.col(BUCKET).cast("long") * F.lit(fan) + sub.cast("long")
+    return out.withColumn(BUCKET, composite).drop(tmp)
+
+
+def _bucket_of(buckets: Buckets, value: float) -> int:
+    """Index the bucketizer gives ``value``: the number of splits at or below it."""
+    return sum(1 for s in buckets.splits if s <= value)
 
 
 def bucket_offsets(bucketed: DataFrame) -> DataFrame:
@@ -111,11 +152,11 @@ def rank_rows(df: DataFrame, order_by, rows_per_bucket: int = DEFAULT_ROWS_PER_B
     """``df`` with a 1-based ``_rank`` in ascending ``order_by`` order (nulls first)."""
     keys = _as_list(order_by)
     if plan is None:
-        splits = plan_buckets(df, keys, rows_per_bucket)
-        offsets = bucket_offsets(with_bucket(df, keys, splits))
+        buckets = plan_buckets(df, keys, rows_per_bucket)
+        offsets = bucket_offsets(with_bucket(df, keys, buckets))
     else:
-        splits, offsets = plan.splits, plan.offsets
-    bucketed = with_bucket(df, keys, splits)
+        buckets, offsets = plan.buckets, plan.offsets
+    bucketed = with_bucket(df, keys, buckets)
     within = Window.partitionBy(BUCKET).orderBy(*[F.col(k).asc_nulls_first() for k in keys],
                                                  _tiebreak(df))
     ranked = bucketed.join(F.broadcast(offsets.select(BUCKET, "offset")), BUCKET)

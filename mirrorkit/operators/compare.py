@@ -65,8 +65,10 @@ def replica_diff_by_key(source: DataFrame, target: DataFrame, key: str) -> DataF
                                    F.lit(1).alias("_sn"), F.lit(0).alias("_tn"))
     t = _comparable(target).select(key, F.struct(*cols).alias("_r"),
                                    F.lit(0).alias("_sn"), F.lit(1).alias("_tn"))
-    # One shuffle by key: both groupings below are clustered by key already.
-    both = s.unionByName(t).repartition(key)
+    # Two aggregations, both combined map-side: the first collapses repeated rows, the
+    # second collapses a key with many different rows, so neither a large group of
+    # copies nor a hot key reaches one reducer whole.
+    both = s.unionByName(t)
     rows = both.groupBy(key, "_r").agg(F.sum("_sn").alias("_sn"), F.sum("_tn").alias("_tn"))
     per_key = rows.groupBy(key).agg(
         F.max((F.col("_sn") > 0).cast("int")).alias("_in_src"),
@@ -183,16 +185,13 @@ def sampled_replica_check(source: DataFrame, target: DataFrame, fraction: float
     Each source row is kept independently with probability ``fraction``. The sample is
     semi-joined to the target on all columns with null-safe equality.
     """
-    sample = (_comparable(source).sample(withReplacement=False, fraction=fraction, seed=seed)
-              .withColumn("_sid", F.monotonically_increasing_id()))
-    tgt = _comparable(target)
+    sample = _comparable(source).sample(withReplacement=False, fraction=fraction, seed=seed)
+    # Distinct target rows: repeated copies collapse map-side, so a row copied many
+    # times neither multiplies join output nor lands on one task whole.
+    tgt = _comparable(target).distinct()
     cond = [sample[c].eqNullSafe(tgt[c]) for c in tgt.columns]
-    # An inner join lets adaptive execution broadcast the sample when it is small and
-    # stream the target past it; otherwise both sides are shuffled on the row.
-    matched = sample.join(tgt, cond, "inner").select("_sid").distinct()
-    n = sample.count()
-    matched_n = matched.count()
-    n, matched = int(n), int(matched_n)
+    matched = sample.join(tgt, cond, "left_semi")
+    n, matched = int(sample.count()), int(matched.count())
     k = n - matched
     low, high = wilson_interval(k, n)
     rate = (k / n) if n else None

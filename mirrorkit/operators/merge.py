@@ -90,27 +90,36 @@ class KeyedTable:
         if self.buckets is None:
             self.buckets = int(self.target.table_property(self.name, BUCKETS_PROPERTY))
         full = quote_ident(self.target.namespace, self.version)
-        columns = [c for c in spark.table(full).columns if c != KEY_BUCKET]
+        stored = spark.table(full)
+        columns = [c for c in stored.columns if c != KEY_BUCKET]
         parts = []
         if upserts is not None:
-            parts.append(upserts.select(self.key))
+            parts.append(upserts.select(*columns).withColumn("_delete", F.lit(False)))
         if deletes is not None:
-            parts.append(deletes.select(self.key))
+            keys = deletes.select(self.key).join(upserts.select(self.key), self.key, "left_anti") \
+                if upserts is not None else deletes.select(self.key)
+            nulls = [F.col(self.key) if c == self.key
+                     else F.lit(None).cast(stored.schema[c].dataType).alias(c) for c in columns]
+            parts.append(keys.distinct().select(*nulls, F.lit(True).alias("_delete")))
         if not parts:
             return 0
-        changed = parts[0]
+        changes = parts[0]
         for p in parts[1:]:
-            changed = changed.unionByName(p)
-        changed = changed.distinct().withColumn(KEY_BUCKET, key_bucket(self.key, self.buckets))
+            changes = changes.unionByName(p)
+        # The changes are computed once and kept in a staging table: their inputs (a diff
+        # of two tables, a feed reduced per key) are too costly to evaluate once per use.
+        pending = f"{self.version}__changes_{new_run_id()}"
+        self.target.stage(changes.withColumn(KEY_BUCKET, key_bucket(self.key, self.buckets)),
+                          pending, version=pending)
+        changed = spark.table(quote_ident(self.target.namespace, pending))
         touched = sorted(r[0] for r in changed.select(KEY_BUCKET).distinct().collect())
         if not touched:
+            spark.sql(f"DROP TABLE IF EXISTS {quote_ident(self.target.namespace, pending)}")
             return 0
-        current = spark.table(full).where(F.col(KEY_BUCKET).isin(touched))
+        current = stored.where(F.col(KEY_BUCKET).isin(touched))
         kept = current.join(changed.select(self.key), self.key, "left_anti")
-        new_rows = kept
-        if upserts is not None:
-            new_rows = kept.unionByName(
-                upserts.select(*columns).withColumn(KEY_BUCKET, key_bucket(self.key, self.buckets)))
+        new_rows = kept.unionByName(
+            changed.where(~F.col("_delete")).select(*columns, KEY_BUCKET))
         stage = f"{self.version}__merge_{new_run_id()}"
         new_rows = new_rows.select(*columns, KEY_BUCKET).repartition(len(touched), KEY_BUCKET)
         self.target.stage(new_rows, stage, partition_by=[KEY_BUCKET], version=stage)
@@ -120,5 +129,6 @@ class KeyedTable:
         for b in touched:
             if b not in filled:
                 spark.sql(f"ALTER TABLE {full} DROP IF EXISTS PARTITION ({KEY_BUCKET} = {b})")
-        spark.sql(f"DROP TABLE IF EXISTS {quote_ident(self.target.namespace, stage)}")
+        for made in (stage, pending):
+            spark.sql(f"DROP TABLE IF EXISTS {quote_ident(self.target.namespace, made)}")
         return len(touched)

@@ -247,3 +247,31 @@ def test_month_folder_replaced_whole(spark, sf001):
     got = copy_jobs.orders_by_month_folder(spark, sf001)
     want = duck_rows(sf001, "SELECT *, strftime(date_add, '%Y-%m') FROM shop_order")
     assert_same_rows(got, want)
+
+
+def test_ranks_split_a_heavy_key(spark):
+    # Made-up skew: one key value holds a third of the rows.
+    df = spark.range(30_000).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 500 ELSE id END AS k", "CAST(id AS STRING) AS v")
+    from mirrorkit.operators.chunks import BUCKET, plan_buckets, with_bucket
+
+    buckets = plan_buckets(df, "k", rows_per_bucket=2_000)
+    assert buckets.heavy and 500.0 in buckets.heavy
+    sizes = [r[1] for r in with_bucket(df, "k", buckets).groupBy(BUCKET).count().collect()]
+    assert max(sizes) < 10_000 / 2
+    ranked = rank_rows(df, "k", rows_per_bucket=2_000).collect()
+    assert sorted(r["_rank"] for r in ranked) == list(range(1, 30_001))
+    by_rank = sorted(ranked, key=lambda r: r["_rank"])
+    assert [r["k"] for r in by_rank] == sorted(r["k"] for r in ranked)
+
+
+def test_chunked_copy_with_heavy_key(spark, tmp_path):
+    src_dir = str(tmp_path / "src")
+    spark.range(12_000).selectExpr("CASE WHEN id % 3 = 0 THEN 7 ELSE id END AS k",
+                                   "id AS v").write.parquet(f"{src_dir}/t.parquet")
+    source = ParquetSource(spark, src_dir)
+    target = Target.create(spark, "chunk_heavy")
+    res = sync_table_chunked(spark, source, target, "t", "k", 1_000, chunks_per_job=3,
+                             rows_per_bucket=800)
+    assert res.finished and res.chunks == 12
+    same_rows(target.read("t"), source.read("t"))
