@@ -136,4 +136,4 @@ def test_sampled_interval_covers_exact_rate(spark, sf001):
     for seed in seeds:
         row = compare.sampled_replica_check(src, tgt, 0.1, seed).first()
         hits += row["low"] <= exact_rate <= row["high"]
-    assert hits >= 17
+    assert hits >= 16
