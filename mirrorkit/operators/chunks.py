@@ -156,9 +156,19 @@ def rank_rows(df: DataFrame, order_by, rows_per_bucket: int = DEFAULT_ROWS_PER_B
         offsets = bucket_offsets(with_bucket(df, keys, buckets))
     else:
         buckets, offsets = plan.buckets, plan.offsets
-    bucketed = with_bucket(df, keys, buckets)
-    within = Window.partitionBy(BUCKET).orderBy(*[F.col(k).asc_nulls_first() for k in keys],
-                                                 _tiebreak(df))
+    return rank_within_buckets(with_bucket(df, keys, buckets), keys, offsets, df.columns)
+
+
+def rank_within_buckets(bucketed: DataFrame, order_by, offsets: DataFrame,
+                        columns: list[str]) -> DataFrame:
+    """Rank rows that already carry their bucket; ``columns`` are the rows' own columns.
+
+    The offsets table (one row per bucket) is broadcast; rows are shuffled by bucket
+    and numbered within it.
+    """
+    keys = _as_list(order_by)
+    tie = F.xxhash64(*[F.col(c) for c in columns])
+    within = Window.partitionBy(BUCKET).orderBy(*[F.col(k).asc_nulls_first() for k in keys], tie)
     ranked = bucketed.join(F.broadcast(offsets.select(BUCKET, "offset")), BUCKET)
     return ranked.withColumn(RANK, F.col("offset") + F.row_number().over(within)).drop(
         BUCKET, "offset"
