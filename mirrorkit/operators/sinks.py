@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mirrorkit.functions.names import check_name, quote_ident
-from mirrorkit.session import fresh_namespace, new_run_id
+from mirrorkit.session import fresh_namespace, new_run_id, shared_root
 
 # Table property of a published view that names the version table behind it.
 CURRENT_VERSION_PROPERTY = "mirrorkit.current_version"
@@ -77,6 +77,19 @@ class Target:
         """A new, empty target namespace stored under the session's shared folder."""
         return cls(spark, fresh_namespace(spark, purpose))
 
+    @classmethod
+    def open(cls, spark: SparkSession, namespace: str, location: str | None = None) -> "Target":
+        """A named target namespace, created on first use.
+
+        New namespaces are stored under ``location`` or, by default, under the session's
+        shared folder.
+        """
+        check_name(namespace)
+        if not spark.catalog.databaseExists(namespace):
+            where = location or f"{shared_root(spark)}/mirrorkit/{namespace}.db"
+            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_ident(namespace)} LOCATION '{where}'")
+        return cls(spark, namespace)
+
     def qualified(self, name: str) -> str:
         return quote_ident(self.namespace, check_name(name))
 
