@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorkit.functions.names import quote_ident
-from mirrorkit.operators.sinks import Target, overwrite_partitions
+from mirrorkit.operators.sinks import KEYED_PROPERTY, Target, overwrite_partitions
 from mirrorkit.session import new_run_id
 
 KEY_BUCKET = "_key_bucket"
-BUCKETS_PROPERTY = "mirrorkit.key_buckets"
+BUCKETS_PROPERTY = KEYED_PROPERTY
 # Rows per key bucket when a keyed table is created; a merge rewrites whole buckets.
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 8192

@@ -21,6 +21,8 @@ from mirrorkit.session import fresh_namespace, new_run_id, shared_root
 
 # Table property of a published view that names the version table behind it.
 CURRENT_VERSION_PROPERTY = "mirrorkit.current_version"
+# Table property marking a table that is kept by key (see mirrorkit.operators.merge).
+KEYED_PROPERTY = "mirrorkit.key_buckets"
 
 
 class SchemaMismatch(ValueError):
@@ -179,11 +181,17 @@ class Target:
         got = schema_columns(df.schema)
         if have != got:
             raise SchemaMismatch(f"append to {name!r}: target has {have}, rows have {got}")
+        if self.table_property(name, KEYED_PROPERTY) is not None:
+            raise SchemaMismatch(f"{name!r} is kept by key; merge rows into it instead")
+        stored = self.spark.table(quote_ident(self.namespace, version))
+        # Columns the view hides (such as the chunk number of a chunked copy) are
+        # partition columns of the version table; appended rows leave them empty.
+        out = df.select(*[F.col(f.name) if f.name in df.columns
+                          else F.lit(None).cast(f.dataType).alias(f.name)
+                          for f in stored.schema.fields])
         obs = Observation(f"append_{version}_{new_run_id()}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        observed.write.format("parquet").mode("append").saveAsTable(
-            quote_ident(self.namespace, version)
-        )
+        observed = out.observe(obs, F.count(F.lit(1)).alias("rows"))
+        observed.write.insertInto(quote_ident(self.namespace, version))
         return WriteResult(name, version, int(obs.get["rows"]))
 
     def drop_versions(self, name: str, versions: list[str]) -> None:

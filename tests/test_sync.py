@@ -275,3 +275,17 @@ def test_chunked_copy_with_heavy_key(spark, tmp_path):
                              rows_per_bucket=800)
     assert res.finished and res.chunks == 12
     same_rows(target.read("t"), source.read("t"))
+
+
+def test_append_to_chunked_copy_and_refuse_keyed(spark, sf001):
+    from mirrorkit.operators.merge import KeyedTable
+
+    source = ParquetSource(spark, sf001)
+    target = Target.create(spark, "append_chunked")
+    sync_table_chunked(spark, source, target, "storefront", "shop_id", 5, chunks_per_job=1)
+    target.append(source.read("storefront"), "storefront")
+    assert target.read("storefront").count() == 2 * source.read("storefront").count()
+    keyed = KeyedTable(target, "shop", "shop_id")
+    keyed.create(source.read("storefront"))
+    with pytest.raises(SchemaMismatch):
+        target.append(source.read("storefront"), "shop")
