@@ -250,3 +250,20 @@ def test_latest_keeps_newest_export(spark):
     schema = dumps.schema_from_definition(dumps.table_definition(lines, "item"))
     got = sorted(tuple(r) for r in dumps.latest_rows(lines, schema, "id", "item").collect())
     assert got == [(1, "last"), (2, "b")]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_latest_matches_brute_force(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    lines = spark.read.parquet(f"{path}/dump_line.parquet")
+    best = {}
+    for r in lines.where(F.col("line").startswith("INSERT INTO")).collect():
+        stamp = r["dump_file"].split("/")[-2]
+        for pos, row in enumerate(brute_force_tuples(r["line"]) or []):
+            rank = (stamp, r["dump_file"], r["line_no"], pos)
+            key = int(row[0])
+            if key not in best or rank > best[key][0]:
+                best[key] = (rank, tuple(None if v == "0000-00-00 00:00:00" else v for v in row))
+    got = dump_jobs.dump_load_latest(spark, path).collect()
+    assert len(got) == len(best)
+    assert {int(r[0]): tuple(_text(v) for v in r) for r in got} == {k: v[1] for k, v in best.items()}
