@@ -5,11 +5,18 @@ folder per bucket). A merge rewrites only the buckets its changes touch: the tou
 buckets' rows are read, changed keys are replaced or removed, and the result is staged
 and then swapped in bucket by bucket with dynamic partition overwrite. Buckets left
 without rows are dropped. Re-running a merge with the same changes changes nothing.
+
+For frequent small merges a keyed table can keep a delta instead (merge on read): a merge
+appends its changes, with a sequence number, to a delta table clustered the same way;
+readers see the base rows of unchanged keys plus the latest delta row of changed ones;
+``compact`` folds the delta into the base bucket by bucket and empties it. The delta is
+compacted on its own once it holds more than a set share of the base's rows.
 """
 
 from __future__ import annotations
 
 import math
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,6 +31,11 @@ BUCKETS_PROPERTY = KEYED_PROPERTY
 # Rows per key bucket when a keyed table is created; a merge rewrites whole buckets.
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 8192
+DELTA_PROPERTY = "mirrorkit.delta_table"
+WHERE_PROPERTY = "mirrorkit.row_filter"
+SEQ, DELETE = "_seq", "_delete"
+# A delta holding more rows than this share of the base is compacted after a merge.
+COMPACT_SHARE = 0.1
 
 
 def key_bucket(key: str, buckets: int) -> F.Column:
@@ -38,6 +50,7 @@ class KeyedTable:
     name: str
     key: str
     buckets: int | None = None
+    deltas: bool = False
 
     @property
     def version(self) -> str:
@@ -69,13 +82,60 @@ class KeyedTable:
         staged = rows.withColumn(KEY_BUCKET, key_bucket(self.key, self.buckets))
         staged = staged.repartition(self.buckets, KEY_BUCKET)
         version, _ = self.target.stage(staged, self.name, partition_by=[KEY_BUCKET])
-        self.target.publish(self.name, version, columns=visible or rows.columns,
-                            properties={BUCKETS_PROPERTY: str(self.buckets)}, where=where)
+        self._visible, self._where = visible or rows.columns, where
+        if self.deltas:
+            self._new_delta(version, rows)
+        self._publish(version)
+
+    def _q(self, table: str) -> str:
+        return quote_ident(self.target.namespace, table)
+
+    def _new_delta(self, version: str, rows: DataFrame) -> None:
+        empty = rows.limit(0).withColumns({SEQ: F.lit(0).cast("long"), DELETE: F.lit(False),
+                                           KEY_BUCKET: F.lit(0)})
+        self._delta = f"{version}__delta_{new_run_id()}"
+        self.target.stage(empty, self._delta, partition_by=[KEY_BUCKET], version=self._delta)
+
+    def _publish(self, version: str) -> None:
+        props = {BUCKETS_PROPERTY: str(self.buckets)}
+        if self._where:
+            props[WHERE_PROPERTY] = self._where
+        if not self.deltas:
+            self.target.publish(self.name, version, columns=self._visible,
+                                properties=props, where=self._where)
+            return
+        props[DELTA_PROPERTY] = self._delta
+        self.target.publish_query(self.name, version, self._resolved_sql(version, self._visible,
+                                                                       self._where), props)
+
+    def _resolved_sql(self, version: str, columns: list[str], where: str | None) -> str:
+        """Base rows of keys without delta rows, plus the latest delta row of the others."""
+        cols = ", ".join(quote_ident(c) for c in columns)
+        key = quote_ident(self.key)
+        stored = [c for c in self.target.spark.table(self._q(version)).columns if c != KEY_BUCKET]
+        all_cols = ", ".join(quote_ident(c) for c in stored)
+        cond = f" WHERE {where}" if where else ""
+        return (
+            f"SELECT {cols} FROM ("
+            f"SELECT {all_cols} FROM {self._q(version)} b LEFT ANTI JOIN "
+            f"(SELECT DISTINCT {key}, {KEY_BUCKET} FROM {self._q(self._delta)}) d "
+            f"ON b.{key} = d.{key} AND b.{KEY_BUCKET} = d.{KEY_BUCKET} "
+            f"UNION ALL SELECT {all_cols} FROM (SELECT *, row_number() OVER "
+            f"(PARTITION BY {key} ORDER BY {SEQ} DESC) AS _rn FROM {self._q(self._delta)}) x "
+            f"WHERE _rn = 1 AND NOT {DELETE}) r{cond}")
 
     def stored(self) -> DataFrame:
         """All stored rows and columns, hidden ones included, without the bucket column."""
-        full = self.target.spark.table(quote_ident(self.target.namespace, self.version))
-        return full.drop(KEY_BUCKET)
+        full = self.target.spark.table(self._q(self.version))
+        if not self._delta_name():
+            return full.drop(KEY_BUCKET)
+        stored = [c for c in full.columns if c != KEY_BUCKET]
+        return self.target.sql(self._resolved_sql(self.version, stored, None))
+
+    def _delta_name(self) -> str | None:
+        if getattr(self, "_delta", None) is None:
+            self._delta = self.target.table_property(self.name, DELTA_PROPERTY)
+        return self._delta
 
     def read(self) -> DataFrame:
         return self.target.read(self.name)
@@ -94,18 +154,67 @@ class KeyedTable:
         columns = [c for c in stored.columns if c != KEY_BUCKET]
         parts = []
         if upserts is not None:
-            parts.append(upserts.select(*columns).withColumn("_delete", F.lit(False)))
+            parts.append(upserts.select(*columns).withColumn(DELETE, F.lit(False)))
         if deletes is not None:
             keys = deletes.select(self.key).join(upserts.select(self.key), self.key, "left_anti") \
                 if upserts is not None else deletes.select(self.key)
             nulls = [F.col(self.key) if c == self.key
                      else F.lit(None).cast(stored.schema[c].dataType).alias(c) for c in columns]
-            parts.append(keys.distinct().select(*nulls, F.lit(True).alias("_delete")))
+            parts.append(keys.distinct().select(*nulls, F.lit(True).alias(DELETE)))
         if not parts:
             return 0
         changes = parts[0]
         for p in parts[1:]:
             changes = changes.unionByName(p)
+        if self._delta_name():
+            return self._append_delta(changes)
+        return self._rewrite(changes)
+
+    def _append_delta(self, changes: DataFrame) -> int:
+        """Append one merge's changes to the delta; compact when it has grown large."""
+        spark = self.target.spark
+        seq = time.time_ns() // 1000
+        out = changes.withColumns({SEQ: F.lit(seq).cast("long"),
+                                   KEY_BUCKET: key_bucket(self.key, self.buckets)})
+        columns = spark.table(self._q(self._delta)).columns
+        out.select(*columns).write.insertInto(self._q(self._delta))
+        # The rows may come from another session (a stream's micro-batch); refresh the
+        # table here so this session's readers see the new files.
+        spark.catalog.refreshTable(self._q(self._delta))
+        delta_rows = spark.table(self._q(self._delta)).count()
+        if delta_rows > COMPACT_SHARE * max(1, spark.table(self._q(self.version)).count()):
+            return self.compact()
+        return 0
+
+    def compact(self) -> int:
+        """Fold the delta into the base, rewriting the buckets it touches; empty the delta."""
+        if not self._delta_name():
+            return 0
+        spark = self.target.spark
+        delta = spark.table(self._q(self._delta))
+        latest = delta.groupBy(self.key).agg(F.max(F.struct(SEQ, *[
+            c for c in delta.columns if c not in (self.key, SEQ, KEY_BUCKET)])).alias("_l"))
+        base_cols = [c for c in spark.table(self._q(self.version)).columns if c != KEY_BUCKET]
+        changes = latest.select(F.col(self.key), *[F.col(f"_l.{c}").alias(c)
+                                                   for c in base_cols + [DELETE] if c != self.key])
+        touched = self._rewrite(changes)
+        old = self._delta
+        self._visible = self._visible_columns()
+        self._where = self.target.table_property(self.name, WHERE_PROPERTY) or None
+        self._new_delta(self.version, spark.table(self._q(self.version)).drop(KEY_BUCKET))
+        self._publish(self.version)
+        spark.sql(f"DROP TABLE IF EXISTS {self._q(old)}")
+        return touched
+
+    def _visible_columns(self) -> list[str]:
+        return self.target.read(self.name).columns
+
+    def _rewrite(self, changes: DataFrame) -> int:
+        """Copy-on-write merge of ``changes`` (table columns plus the delete flag)."""
+        spark = self.target.spark
+        full = quote_ident(self.target.namespace, self.version)
+        stored = spark.table(full)
+        columns = [c for c in stored.columns if c != KEY_BUCKET]
         # The changes are computed once and kept in a staging table: their inputs (a diff
         # of two tables, a feed reduced per key) are too costly to evaluate once per use.
         pending = f"{self.version}__changes_{new_run_id()}"
@@ -119,12 +228,13 @@ class KeyedTable:
         current = stored.where(F.col(KEY_BUCKET).isin(touched))
         kept = current.join(changed.select(self.key), self.key, "left_anti")
         new_rows = kept.unionByName(
-            changed.where(~F.col("_delete")).select(*columns, KEY_BUCKET))
+            changed.where(~F.col(DELETE)).select(*columns, KEY_BUCKET))
         stage = f"{self.version}__merge_{new_run_id()}"
         new_rows = new_rows.select(*columns, KEY_BUCKET).repartition(len(touched), KEY_BUCKET)
         self.target.stage(new_rows, stage, partition_by=[KEY_BUCKET], version=stage)
         staged = spark.table(quote_ident(self.target.namespace, stage))
         overwrite_partitions(staged, full)
+        spark.catalog.refreshTable(full)
         filled = {r[0] for r in staged.select(KEY_BUCKET).distinct().collect()}
         for b in touched:
             if b not in filled:

@@ -148,6 +148,14 @@ class Target:
             f"AS SELECT {cols} FROM {quote_ident(self.namespace, version)}{cond}"
         )
 
+    def publish_query(self, name: str, version: str, query: str,
+                      properties: dict[str, str] | None = None) -> None:
+        """Publish ``name`` as a view over ``query``, recording ``version`` behind it."""
+        props = {CURRENT_VERSION_PROPERTY: version, **(properties or {})}
+        text = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} TBLPROPERTIES ({text}) "
+                       f"AS {query}")
+
     def table_property(self, name: str, key: str) -> str | None:
         """A property of a published view, or None."""
         if not self.exists(name):
@@ -192,6 +200,7 @@ class Target:
         obs = Observation(f"append_{version}_{new_run_id()}")
         observed = out.observe(obs, F.count(F.lit(1)).alias("rows"))
         observed.write.insertInto(quote_ident(self.namespace, version))
+        self.spark.catalog.refreshTable(quote_ident(self.namespace, version))
         return WriteResult(name, version, int(obs.get["rows"]))
 
     def drop_versions(self, name: str, versions: list[str]) -> None:

@@ -69,3 +69,41 @@ def test_repair_then_in_sync(spark, sf001):
     repaired = change_jobs.replica_repair_merge(spark, sf001)
     row = sync_report(src, repaired, "shopper").first()
     assert row["in_sync"] and row["target_rows"] == src.count()
+
+
+@pytest.mark.parametrize("compact_between", [False, True])
+def test_delta_mode_reads_like_rewrites(spark, compact_between):
+    rows = spark.createDataFrame([(i, f"v{i}") for i in range(40)], "k long, v string")
+    steps = [
+        (spark.createDataFrame([(1, "a"), (50, "new")], "k long, v string"),
+         spark.createDataFrame([(2,), (3,)], "k long")),
+        (spark.createDataFrame([(1, "b"), (2, "back")], "k long, v string"),
+         spark.createDataFrame([(50,), (7,)], "k long")),
+    ]
+    results = []
+    for deltas in (False, True):
+        copy = KeyedTable(Target.create(spark, "delta_mode"), "t", "k", buckets=4, deltas=deltas)
+        copy.create(rows)
+        for i, (ups, dels) in enumerate(steps):
+            copy.merge(upserts=ups, deletes=dels)
+            if deltas and compact_between and i == 0:
+                copy.compact()
+        results.append(sorted(tuple(r) for r in copy.read().collect()))
+        if deltas:
+            copy.compact()
+            assert sorted(tuple(r) for r in copy.read().collect()) == results[0]
+    assert results[0] == results[1]
+    assert (1, "b") in results[0] and (2, "back") in results[0] and (3, "v3") not in results[0]
+
+
+def test_delta_mode_compacts_on_its_own(spark, monkeypatch):
+    from mirrorkit.operators import merge
+
+    monkeypatch.setattr(merge, "COMPACT_SHARE", 0.05)
+    rows = spark.createDataFrame([(i, "x") for i in range(100)], "k long, v string")
+    copy = KeyedTable(Target.create(spark, "delta_auto"), "t", "k", buckets=2, deltas=True)
+    copy.create(rows)
+    first_delta = copy._delta_name()
+    copy.merge(upserts=spark.createDataFrame([(i, "y") for i in range(10)], "k long, v string"))
+    assert copy._delta_name() != first_delta
+    assert sorted(r[1] for r in copy.read().collect()).count("y") == 10
