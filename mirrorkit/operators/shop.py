@@ -127,10 +127,11 @@ def monthly_cohort_retention(orders: DataFrame) -> DataFrame:
               + F.month("m") - F.month("cohort_month")).cast("int")
     cells = with_cohort.groupBy("cohort_month", months.alias("months_since")).agg(
         F.count(F.lit(1)).alias("shoppers"))
-    sizes = cells.where(F.col("months_since") == 0).select(
-        "cohort_month", F.col("shoppers").alias("cohort_size"))
-    return cells.join(sizes, "cohort_month").select(
-        "cohort_month", "months_since", "shoppers", "cohort_size")
+    # Every cohort member is active in month 0, so that cell's count is the cohort size;
+    # cells are one row per cohort and month, so the window sees little data.
+    by_cohort = Window.partitionBy("cohort_month")
+    size = F.max(F.when(F.col("months_since") == 0, F.col("shoppers"))).over(by_cohort)
+    return cells.select("cohort_month", "months_since", "shoppers", size.alias("cohort_size"))
 
 
 NEWSLETTER_OPTIN_BY_SHOP_SQL = """
