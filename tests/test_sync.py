@@ -289,3 +289,17 @@ def test_append_to_chunked_copy_and_refuse_keyed(spark, sf001):
     keyed.create(source.read("storefront"))
     with pytest.raises(SchemaMismatch):
         target.append(source.read("storefront"), "shop")
+
+
+def test_catalog_source_and_named_target(spark, sf001):
+    from mirrorkit.sources.tables import CatalogSource
+
+    first = Target.open(spark, "named_copy_a")
+    sync_table(ParquetSource(spark, sf001), first, "voucher")
+    # The copies of one target serve as the source of another.
+    second = Target.open(spark, "named_copy_b")
+    res = sync_table(CatalogSource(spark, "named_copy_a"), second, "voucher")
+    assert res.source_rows == res.target_rows == spark.read.parquet(f"{sf001}/voucher.parquet").count()
+    assert Target.open(spark, "named_copy_a").current_version("voucher") == first.current_version("voucher")
+    with pytest.raises(MissingTable):
+        CatalogSource(spark, "named_copy_a").read("no_such_table")
