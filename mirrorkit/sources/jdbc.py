@@ -48,7 +48,9 @@ def scan_jdbc(endpoint: JdbcEndpoint, table: str, partition_column: str, partiti
     """Read a whole table in ``partitions`` parallel ranges of ``partition_column``.
 
     Bounds default to the column's smallest and largest value, read with one small
-    aggregate query. Values are cast to ``schema`` when it is given.
+    aggregate query. Values are cast to ``schema`` when it is given. Each task fetches
+    ``fetch_size`` rows at a time; MySQL's driver honours that only with
+    ``useCursorFetch=true`` in the URL, and otherwise loads a task's whole range at once.
     """
     check_name(table)
     spark = endpoint.spark
