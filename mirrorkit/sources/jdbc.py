@@ -53,6 +53,7 @@ def scan_jdbc(endpoint: JdbcEndpoint, table: str, partition_column: str, partiti
     ``useCursorFetch=true`` in the URL, and otherwise loads a task's whole range at once.
     """
     check_name(table)
+    check_name(partition_column)
     spark = endpoint.spark
     if lower is None or upper is None:
         bounds = (spark.read.format("jdbc").options(**endpoint.options())
