@@ -22,12 +22,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorkit.llm.lattice import in_groups
 from mirrorkit.llm.rows import numbered, stored
 
 GRAM = 64
 # Text that is put in suffix order at once, and the most that one anchor may gather.
-SORT_BYTES = 1_000_000
+SORT_BYTES = 250_000
 ANCHOR_BYTES = 4_000_000
 # Stretches of text that a worker remembers having sent.
 SENT_STRETCHES = 200_000
@@ -103,6 +102,7 @@ def equal_windows(text: np.ndarray, length: int) -> np.ndarray:
     extended = np.empty(n, np.int64)  # where the suffix that starts one character earlier lies
     extended[by_char] = np.arange(n)
     same = before[by_char[1:]] == before[by_char[:-1]]
+    stretch = np.cumsum(np.diff(before, prepend=before[:1]) != 0)
     following, previous = np.full(n, n), np.full(n, -1)
     following[by_char[:-1][same]] = by_char[1:][same]
     previous[by_char[1:][same]] = by_char[:-1][same]
@@ -118,10 +118,15 @@ def equal_windows(text: np.ndarray, length: int) -> np.ndarray:
     for _ in range(8, length):
         if not len(low):
             break
-        sizes = high - low
-        at = np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        ends = np.sort(extended[at[following[at] >= np.repeat(high, sizes)]]) + 1
-        starts = np.sort(extended[at[previous[at] < np.repeat(low, sizes)]])
+        # All suffixes of most intervals are preceded by one character, which needs no search.
+        alike = stretch[low] == stretch[high - 1]
+        starts, ends = extended[low[alike]], extended[high[alike] - 1] + 1
+        if not alike.all():
+            low, high = low[~alike], high[~alike]
+            sizes = high - low
+            at = np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            starts = np.append(starts, np.sort(extended[at[previous[at] < np.repeat(low, sizes)]]))
+            ends = np.append(ends, np.sort(extended[at[following[at] >= np.repeat(high, sizes)]]) + 1)
         new = ~divided[ends]
         divided[ends[new]] = True
         low, high = starts[new], ends[new]
@@ -152,18 +157,28 @@ def _search(group: pd.DataFrame, length: int) -> Iterator[tuple[bytes, int, int]
             yield stretch, start, end
 
 
+def whole_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows sorted by anchor in parts of at least SORT_BYTES of text that hold all of an anchor."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pd.concat([rest, batch])
+        anchor = rows["anchor"].to_numpy()
+        size = np.cumsum(rows["text"].map(len).to_numpy())
+        low, done = 0, 0
+        for cut in np.flatnonzero(anchor[1:] != anchor[:-1]) + 1:
+            if size[cut - 1] - done >= SORT_BYTES:
+                yield rows.iloc[low:cut]
+                low, done = cut, size[cut - 1]
+        rest = rows.iloc[low:]
+    if rest is not None and len(rest):
+        yield rest
+
+
 def _small_anchors(stretches: DataFrame, length: int) -> DataFrame:
     """Search the text of several anchors at once, never cutting through one."""
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = [], 0
-        for group in in_groups(batches, ["anchor"]):
-            held.append(group)
-            size += group["text"].map(len).sum()
-            if size >= SORT_BYTES:
-                yield pd.DataFrame(_search(pd.concat(held), length), columns=["stretch", "start", "end"])
-                held, size = [], 0
-        if held:
-            yield pd.DataFrame(_search(pd.concat(held), length), columns=["stretch", "start", "end"])
+        for part in whole_anchors(batches):
+            yield pd.DataFrame(_search(part, length), columns=["stretch", "start", "end"])
 
     return stretches.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
         search, "stretch binary, start int, end int")
