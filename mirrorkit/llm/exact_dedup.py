@@ -36,6 +36,9 @@ def _seen(spark: SparkSession, arrivals: DataFrame, folder: str, files_per_batch
     session = spark.newSession()  # settings of the stream alone
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # Many small stores would each reserve disk that they never use.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     out = fresh_folder(spark, "seen_texts")
     state = (session.readStream.schema(arrivals.schema).option("maxFilesPerTrigger", files_per_batch)
              .parquet(folder).groupBy("digest")
