@@ -167,25 +167,48 @@ def replica_lag(source: DataFrame, target: DataFrame, key: str, updated: str,
     )
 
 
-def wilson_interval(k: int, n: int, z: float = 1.959963984540054) -> tuple[float, float]:
-    """95% Wilson score interval for a binomial share ``k / n``."""
-    if n == 0:
-        return 0.0, 1.0
-    p = k / n
-    denom = 1 + z * z / n
-    centre = (p + z * z / (2 * n)) / denom
-    half = z * math.sqrt(p * (1 - p) / n + z * z / (4 * n * n)) / denom
-    return max(0.0, centre - half), min(1.0, centre + half)
+def beta_share(x: float, a: float, b: float) -> float:
+    """The share of a beta(a, b) distribution below ``x``, by its continued fraction."""
+    if x <= 0 or x >= 1:
+        return float(x >= 1)
+    if x > (a + 1) / (a + b + 2):
+        return 1 - beta_share(1 - x, b, a)
+    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)) / a
+    c, d = 1.0, 1 / (1 - (a + b) * x / (a + 1))
+    total, m, change = d, 1, 0.0
+    while abs(change - 1) > 1e-13:
+        for term in (m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m)),
+                     -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))):
+            d, c = 1 / (1 + term * d), 1 + term / c
+            change = c * d
+            total *= change
+        m += 1
+    return front * total
+
+
+def exact_interval(k: int, n: int, miss: float = 0.05) -> tuple[float, float]:
+    """The Clopper-Pearson interval of a share ``k / n``; it misses in at most ``miss`` of cases."""
+    def bound(share: float, a: float, b: float) -> float:
+        low, high = 0.0, 1.0
+        for _ in range(60):
+            middle = (low + high) / 2
+            low, high = (middle, high) if beta_share(middle, a, b) < share else (low, middle)
+        return (low + high) / 2
+
+    return (bound(miss / 2, k, n - k + 1) if k else 0.0,
+            bound(1 - miss / 2, k + 1, n - k) if k < n else 1.0)
 
 
 def sampled_replica_check(source: DataFrame, target: DataFrame, fraction: float = 0.01,
                           seed: int = 7) -> DataFrame:
     """Share of sampled source rows that no target row equals, with a 95% interval.
 
-    Each source row is kept independently with probability ``fraction``. The sample is
-    semi-joined to the target on all columns with null-safe equality.
+    A source row is in the sample if a seeded hash of its values falls below ``fraction``, so
+    the sample does not depend on how the rows are stored. The sample is semi-joined to the target on all columns with null-safe equality.
     """
-    sample = _comparable(source).sample(withReplacement=False, fraction=fraction, seed=seed)
+    rows = _comparable(source)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(c) for c in rows.columns]), 11) * F.lit(2.0 ** -53)
+    sample = rows.where(draw < fraction)
     # Distinct target rows: repeated copies collapse map-side, so a row copied many
     # times neither multiplies join output nor lands on one task whole.
     tgt = _comparable(target).distinct()
@@ -193,7 +216,7 @@ def sampled_replica_check(source: DataFrame, target: DataFrame, fraction: float
     matched = sample.join(tgt, cond, "left_semi")
     n, matched = int(sample.count()), int(matched.count())
     k = n - matched
-    low, high = wilson_interval(k, n)
+    low, high = exact_interval(k, n)
     rate = (k / n) if n else None
     return source.sparkSession.createDataFrame(
         [(n, k, rate, low, high)],

@@ -16,7 +16,6 @@ compacted on its own once it holds more than a set share of the base's rows.
 from __future__ import annotations
 
 import math
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -30,7 +29,6 @@ KEY_BUCKET = "_key_bucket"
 BUCKETS_PROPERTY = KEYED_PROPERTY
 # Rows per key bucket when a keyed table is created; a merge rewrites whole buckets.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 8192
 DELTA_PROPERTY = "mirrorkit.delta_table"
 WHERE_PROPERTY = "mirrorkit.row_filter"
 SEQ, DELETE = "_seq", "_delete"
@@ -65,7 +63,8 @@ class KeyedTable:
         buckets = target.table_property(name, BUCKETS_PROPERTY)
         if buckets is None:
             raise LookupError(f"{name!r} is not a keyed table")
-        return cls(target, name, key, int(buckets))
+        return cls(target, name, key, int(buckets),
+                   deltas=target.table_property(name, DELTA_PROPERTY) is not None)
 
     def create(self, rows: DataFrame, visible: list[str] | None = None,
                where: str | None = None) -> None:
@@ -78,7 +77,7 @@ class KeyedTable:
         """
         if self.buckets is None:
             n = rows.count()
-            self.buckets = max(1, min(MAX_BUCKETS, math.ceil(n / ROWS_PER_BUCKET)))
+            self.buckets = max(1, math.ceil(n / ROWS_PER_BUCKET))
         staged = rows.withColumn(KEY_BUCKET, key_bucket(self.key, self.buckets))
         staged = staged.repartition(self.buckets, KEY_BUCKET)
         version, _ = self.target.stage(staged, self.name, partition_by=[KEY_BUCKET])
@@ -133,8 +132,8 @@ class KeyedTable:
         return self.target.sql(self._resolved_sql(self.version, stored, None))
 
     def _delta_name(self) -> str | None:
-        if getattr(self, "_delta", None) is None:
-            self._delta = self.target.table_property(self.name, DELTA_PROPERTY)
+        # Read each time: another process may have compacted the table since.
+        self._delta = self.target.table_property(self.name, DELTA_PROPERTY)
         return self._delta
 
     def read(self) -> DataFrame:
@@ -173,7 +172,8 @@ class KeyedTable:
     def _append_delta(self, changes: DataFrame) -> int:
         """Append one merge's changes to the delta; compact when it has grown large."""
         spark = self.target.spark
-        seq = time.time_ns() // 1000
+        last = spark.table(self._q(self._delta)).agg(F.max(SEQ)).first()[0]
+        seq = (last or 0) + 1
         out = changes.withColumns({SEQ: F.lit(seq).cast("long"),
                                    KEY_BUCKET: key_bucket(self.key, self.buckets)})
         columns = spark.table(self._q(self._delta)).columns

@@ -19,7 +19,8 @@ def snapshot_to_partitioned_folder(df: DataFrame, folder: str, time_column: str,
     """
     month = F.date_format(F.col(time_column), "yyyy-MM")
     out = df.withColumn(month_column, month).hint("rebalance", month_column)
-    out.write.mode("overwrite").partitionBy(month_column).parquet(folder)
+    # Whatever the session does with partitions, this write replaces them all.
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(month_column).parquet(folder)
 
 
 def read_partitioned_folder(spark, folder: str, schema: StructType,

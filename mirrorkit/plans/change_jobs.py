@@ -94,7 +94,8 @@ def sync_increment(source: DataFrame, copy: KeyedTable, store: WatermarkStore, n
     if stats["n"] == 0:
         return 0
     copy.merge(upserts=increment)
-    store.save(name, str(stats["m"]))
+    if stats["m"] is not None:
+        store.save(name, str(stats["m"]))
     return int(stats["n"])
 
 

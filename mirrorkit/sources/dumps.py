@@ -132,6 +132,9 @@ def insert_statements(lines: DataFrame, table: str | None = None) -> DataFrame:
     ins = lines.where(F.col("line").startswith("INSERT INTO"))
     ins = ins.withColumn("table_name", F.regexp_extract("line", r"^INSERT INTO `([^`]+)`", 1))
     if table is not None:
+        # A line cut off inside the name belongs to the table whose name it may have begun.
+        cut = F.lit(f"INSERT INTO `{table}`").startswith(F.col("line"))
+        ins = ins.withColumn("table_name", F.when(cut, table).otherwise(F.col("table_name")))
         ins = ins.where(F.col("table_name") == table)
     complete = F.col("line").rlike(FULL_INSERT)
     return ins.withColumn("complete", complete).withColumn(

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -32,7 +33,9 @@ class BatchLog:
         full = StructType(list(schema.fields) + [StructField(BATCH, LongType())])
         try:
             return spark.read.schema(full).parquet(self.folder).drop(BATCH)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # no batch has been written yet
+                raise
             return spark.createDataFrame([], schema)
 
     def read_latest(self, spark: SparkSession, schema: StructType, keys: list[str]) -> DataFrame:
