@@ -18,6 +18,8 @@ from mirrorkit.llm.rows import numbered, stored
 from mirrorkit.session import fresh_folder
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Values that digests are reduced to when texts without a hit are left out.
+MARKS = 1 << 20
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -81,7 +83,11 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # Every text of a digest is the same exactly if the least is the greatest.
     texts = rows.select(content.alias("content"), "row_no", "id", F.length("text").alias("n_points"))
     texts = texts.withColumn("digest", digest_of(F.sha2("content", 256)))
-    checked = texts.join(hits, "digest", "left_semi").groupBy("digest").agg(
+    # Most texts have no hit and are left out before the shuffle, by a table of at most MARKS rows.
+    mark = F.pmod(F.xxhash64("digest"), F.lit(MARKS))
+    marks = F.broadcast(hits.select(mark.alias("mark")).distinct())
+    likely = texts.withColumn("mark", mark).join(marks, "mark", "left_semi").drop("mark")
+    checked = likely.join(hits, "digest", "left_semi").groupBy("digest").agg(
         F.min("content").alias("least"), F.max("content").alias("greatest"))
     mixed = stored(checked.where("least != greatest").select("digest"), "shared_digests")
     groups = hits.join(mixed, "digest", "left_anti").select("digest", F.lit(None).cast("string").alias("sha_"), "best", "copies")
