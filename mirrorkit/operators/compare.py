@@ -1,13 +1,15 @@
 """Checks that a target copy agrees with its source.
 
-Multiset comparisons tag each side, union them and group by the whole row, so both
-sides are shuffled once, with partial aggregation collapsing repeated rows before the
-shuffle. Grouping treats nulls as equal and compares text byte for byte.
+The sync report tags each side, unions them and groups by the whole row, so both sides
+are shuffled once, with partial aggregation collapsing repeated rows before the shuffle.
+Grouping treats nulls as equal and compares text byte for byte. Comparisons by key and by
+key range use a 256-bit digest of each row instead, so long rows are never shuffled.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,13 +30,46 @@ def _comparable(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def row_counts_both_sides(source: DataFrame, target: DataFrame, extra_keys=()) -> DataFrame:
-    """One row per distinct whole row: how often it occurs in the source and the target."""
+def _same_columns(source: DataFrame, target: DataFrame) -> None:
     if schema_columns(source.schema) != schema_columns(target.schema):
         raise ValueError("source and target have different columns; see schema_drift")
+
+
+# Nested values are compared as JSON that keeps nulls and microseconds.
+JSON_OPTIONS = {"ignoreNullFields": "false",
+                "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def row_digest(df: DataFrame, columns: list[str]) -> F.Column:
+    """SHA-256 of a row's values as hex text; equal rows, nulls included, have equal digests.
+
+    Every value is written with its length before it and a null as a mark of its own, so
+    values cannot run into their neighbours.
+    """
+    fields = []
+    for name in columns:
+        value, kind = F.col(name), df.schema[name].dataType.typeName()
+        if kind in ("float", "double"):
+            text = (value + F.lit(0.0)).cast("string")  # minus zero equals zero
+        elif kind == "timestamp":
+            text = F.unix_micros(value).cast("string")
+        elif kind == "binary":
+            text = F.hex(value)
+        elif kind in ("array", "struct", "map"):
+            text = F.to_json(value, JSON_OPTIONS)
+        else:
+            text = value.cast("string")
+        fields.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.sha2(F.concat(F.lit(""), *fields), 256)
+
+
+def row_counts_both_sides(source: DataFrame, target: DataFrame) -> DataFrame:
+    """One row per distinct whole row: how often it occurs in the source and the target."""
+    _same_columns(source, target)
     s = _comparable(source).withColumns({SRC: F.lit(1), TGT: F.lit(0)})
     t = _comparable(target).withColumns({SRC: F.lit(0), TGT: F.lit(1)})
-    keys = list(extra_keys) + [c for c in s.columns if c not in (SRC, TGT)]
+    keys = [c for c in s.columns if c not in (SRC, TGT)]
     both = s.unionByName(t)
     return both.groupBy(*keys).agg(F.sum(SRC).alias(SRC), F.sum(TGT).alias(TGT))
 
@@ -61,10 +96,11 @@ def replica_diff_by_key(source: DataFrame, target: DataFrame, key: str) -> DataF
     source row of their key over all columns, nulls equal to nulls.
     """
     cols = [c for c in source.columns if c != key]
-    s = _comparable(source).select(key, F.struct(*cols).alias("_r"),
-                                   F.lit(1).alias("_sn"), F.lit(0).alias("_tn"))
-    t = _comparable(target).select(key, F.struct(*cols).alias("_r"),
-                                   F.lit(0).alias("_sn"), F.lit(1).alias("_tn"))
+    _same_columns(source, target)
+    s = source.select(key, row_digest(source, cols).alias("_r"),
+                      F.lit(1).alias("_sn"), F.lit(0).alias("_tn"))
+    t = target.select(key, row_digest(target, cols).alias("_r"),
+                      F.lit(0).alias("_sn"), F.lit(1).alias("_tn"))
     # Two aggregations, both combined map-side: the first collapses repeated rows, the
     # second collapses a key with many different rows, so neither a large group of
     # copies nor a hot key reaches one reducer whole.
@@ -87,15 +123,29 @@ def replica_diff_by_key(source: DataFrame, target: DataFrame, key: str) -> DataF
 
 def chunk_checksums(source: DataFrame, target: DataFrame, key: str,
                     width: int = 10_000) -> DataFrame:
-    """Per key range ``[chunk_start, chunk_start + width)``: row counts and whether they differ."""
+    """Per key range ``[chunk_start, chunk_start + width)``: row counts and whether they differ.
+
+    Each task adds up the digests of its rows per range, source rows counting up and target
+    rows down, so one small row per range and task is shuffled. Sums that end at zero mean
+    that both sides hold the same rows equally often.
+    """
+    _same_columns(source, target)
     start = (F.floor((F.col(key) - 1) / F.lit(width)) * width + 1).cast("long")
-    counts = row_counts_both_sides(source.withColumn("chunk_start", start),
-                                   target.withColumn("chunk_start", start))
-    return counts.groupBy("chunk_start").agg(
-        F.sum(SRC).cast("long").alias("source_rows"),
-        F.sum(TGT).cast("long").alias("target_rows"),
-        F.max(F.col(SRC) != F.col(TGT)).alias("differs"),
-    )
+
+    def side(df: DataFrame, sign: int) -> DataFrame:
+        digest = df.select(start.alias("chunk_start"), row_digest(df, df.columns).alias("_d"))
+        parts = [(F.conv(F.substring("_d", 1 + 16 * i, 16), 16, 10).cast("decimal(20,0)") * F.lit(sign))
+                 .cast("decimal(38,0)").alias(f"_d{i}") for i in range(4)]
+        return digest.select("chunk_start", F.lit(int(sign > 0)).alias(SRC),
+                             F.lit(int(sign < 0)).alias(TGT), *parts)
+
+    totals = side(source, 1).unionByName(side(target, -1)).groupBy("chunk_start").agg(
+        F.sum(SRC).cast("long").alias("source_rows"), F.sum(TGT).cast("long").alias("target_rows"),
+        *[F.sum(f"_d{i}").alias(f"_d{i}") for i in range(4)])
+    differs = F.col("source_rows") != F.col("target_rows")
+    for i in range(4):
+        differs = differs | (F.col(f"_d{i}") != 0)
+    return totals.select("chunk_start", "source_rows", "target_rows", differs.alias("differs"))
 
 
 def schema_drift(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -123,23 +173,21 @@ def schema_drift(source: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def table_profile(df: DataFrame) -> DataFrame:
-    """Per column: position, row count, nulls and exact distinct non-null values."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count(F.when(F.col(c).isNull(), 1)).alias(f"_n{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
-    stack = ", ".join(
-        f"'{c.replace(chr(39), chr(92) + chr(39))}', {i + 1}, _n{i}, _d{i}"
-        for i, c in enumerate(df.columns)
-    )
-    return wide.selectExpr(
-        f"stack({len(df.columns)}, {stack}) AS (column_name, position, null_count, distinct_count)",
-        "_rows AS rows",
-    ).select(
-        "column_name", F.col("position").cast("int"), F.col("rows").cast("long"),
-        F.col("null_count").cast("long"), F.col("distinct_count").cast("long"),
-    )
+    """Per column: position, row count, nulls and exact distinct non-null values.
+
+    Every column has an aggregation of its own that reads only that column: distinct
+    counts of many columns in one aggregation would copy each row once per column.
+    """
+    profiles = []
+    for i, name in enumerate(df.columns):
+        value = F.col("_v")
+        counts = df.select(F.col(name).alias("_v")).agg(
+            F.count(F.lit(1)).alias("rows"), F.count(value).alias("_filled"),
+            F.count_distinct(value).alias("distinct_count"))
+        profiles.append(counts.select(
+            F.lit(name).alias("column_name"), F.lit(i + 1).alias("position"), "rows",
+            (F.col("rows") - F.col("_filled")).alias("null_count"), "distinct_count"))
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def seconds_between(start: F.Column, end: F.Column) -> F.Column:
@@ -204,7 +252,8 @@ def sampled_replica_check(source: DataFrame, target: DataFrame, fraction: float
     """Share of sampled source rows that no target row equals, with a 95% interval.
 
     A source row is in the sample if a seeded hash of its values falls below ``fraction``, so
-    the sample does not depend on how the rows are stored. The sample is semi-joined to the target on all columns with null-safe equality.
+    the sample does not depend on how the rows are stored. The sample is semi-joined to
+    the target on all columns with null-safe equality.
     """
     rows = _comparable(source)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(c) for c in rows.columns]), 11) * F.lit(2.0 ** -53)

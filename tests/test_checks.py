@@ -37,6 +37,32 @@ def test_diff_statuses_on_made_up_rows(spark):
     assert (missing["status"], missing["replica_rows"]) == ("missing", 0)
 
 
+def test_range_checksums_see_shifted_nulls_and_copies(spark):
+    # Made-up rows: a value moved to its neighbour, one row copied over another, equal rows.
+    src = spark.createDataFrame([(1, "a", None), (11, "b", "c"), (12, "b", "c"), (21, "x", "y")],
+                                "k long, v string, w string")
+    tgt = spark.createDataFrame([(1, None, "a"), (11, "b", "c"), (11, "b", "c"), (21, "x", "y")],
+                                "k long, v string, w string")
+    assert_same_rows(compare.chunk_checksums(src, tgt, "k", 10),
+                     [(1, 1, 1, True), (11, 2, 2, True), (21, 1, 1, False)])
+
+
+def test_digest_separates_values_and_nested_nulls(spark):
+    # Made-up rows, all different although their texts look alike.
+    df = spark.sql("""SELECT * FROM VALUES
+        ('a', 'bc', array('x', NULL)), ('ab', 'c', array('x', NULL)), ('ab', 'c', array('x', 'null')),
+        (NULL, 'c', NULL), ('c', NULL, NULL), ('', 'c', NULL), ('-', 'c', NULL) AS t(a, b, c)""")
+    assert df.select(compare.row_digest(df, df.columns)).distinct().count() == df.count()
+
+
+def test_comparisons_shuffle_no_whole_rows(spark, sf001):
+    for job in (check_jobs.chunk_checksums, check_jobs.replica_diff_by_key):
+        plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        groups = [line for line in plan.splitlines() if "Aggregate [" in line]
+        assert groups and not any("email" in line for line in groups)
+    assert "Expand" not in check_jobs.table_profile(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_schema_drift_statuses(spark):
     src = spark.createDataFrame([], "a bigint, b string, c int, d date")
     tgt = spark.createDataFrame([], "a bigint, c int, b string, d timestamp, e int")
