@@ -2,25 +2,24 @@
 
 ``rank_rows`` gives every row its 1-based rank in ascending key order:
 
-1. Approximate quantiles of the first key column cut the key space into buckets of
-   roughly ``rows_per_bucket`` rows (a bounded sketch, one pass).
+1. Split points taken from a small sample of whole keys cut the table into buckets of
+   roughly ``rows_per_bucket`` rows. Keys may be of any sortable type and number of columns.
 2. Each bucket is counted (partial aggregation, one small shuffle), and a running sum
    over the bucket counts gives each bucket's offset. The offsets table has one row per
    bucket, so its size is bounded by ``rows / rows_per_bucket`` and it is broadcast.
 3. Rows are shuffled by bucket and numbered within it; rank = offset + row number.
 
-Bucket membership is a deterministic function of the key, so every evaluation of the
-plan gives the same ranks. Keys should be unique (a primary key); equal keys are
-ordered by a hash of the whole row, which keeps ranks distinct but arbitrary among them.
+Bucket membership is a deterministic function of the row, so every evaluation of the
+plan gives the same ranks, whatever the sample was. Equal keys are ordered by a hash of the
+whole row, which is part of the split points too: a key value that holds many buckets' worth
+of different rows is split like any other. Only rows equal in every column stay together.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,35 +28,24 @@ BUCKET = "_bucket"
 
 # Rows per ranking bucket: one task sorts one bucket.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-# Offsets are broadcast; more buckets than this would make the broadcast too large.
-MAX_BUCKETS = 200_000
+# Keys sampled per bucket to place the split points.
+SAMPLED_PER_BUCKET = 32
+SAMPLE_SEED = 5
 # Pages whose end lies within this many rows are served by a top-k plan.
 TOP_K_PAGE_LIMIT = 100_000
 
 
 @dataclass
 class Buckets:
-    """Split points on the first key column, and key values that hold several buckets.
-
-    A value that several quantile cut points fall on holds about that many buckets of
-    rows; its rows are split again by ranges of the row hash, which is the order used
-    among equal keys, so ranks stay exact while no bucket grows past its share.
-    """
-
-    splits: list[float] = field(default_factory=list)
-    heavy: dict[float, int] = field(default_factory=dict)
-
-    @property
-    def fan(self) -> int:
-        return max(self.heavy.values(), default=0) + 1
+    """Where one bucket ends and the next begins: rows with a whole key in column ``split``."""
 
+    splits: DataFrame
+    count: int
 
-@dataclass
-class RankPlan:
-    """The buckets and per-bucket offsets of one ranking, small enough to keep."""
-
-    buckets: Buckets
-    offsets: DataFrame  # _bucket long, offset long
+    @classmethod
+    def stored(cls, splits: DataFrame) -> "Buckets":
+        """Buckets whose split points were written to a table."""
+        return cls(splits, splits.count() + 1)
 
 
 def _as_list(order_by) -> list[str]:
@@ -68,72 +56,48 @@ def _tiebreak(df: DataFrame) -> F.Column:
     return F.xxhash64(*[F.col(c) for c in df.columns])
 
 
-def _numeric_key(df: DataFrame, key: str) -> F.Column | None:
-    """The key as a double that keeps its order, or None for keys without one.
-
-    Tables keyed by text are ranked in a single bucket.
-    """
-    kind = df.schema[key].dataType.typeName()
-    if kind in ("byte", "short", "integer", "long", "float", "double") or kind.startswith("decimal"):
-        return F.col(key).cast("double")
-    if kind in ("timestamp", "timestamp_ntz"):
-        return F.unix_micros(F.col(key).cast("timestamp")).cast("double")
-    if kind == "date":
-        return F.unix_date(F.col(key)).cast("double")
-    return None
+def _whole_key(df: DataFrame, order_by) -> F.Column:
+    """The key columns and the row hash as one value that sorts like the rows, nulls first."""
+    keys = [F.col(k).alias(f"k{i}") for i, k in enumerate(_as_list(order_by))]
+    return F.struct(*keys, _tiebreak(df).alias("tie"))
 
 
 def plan_buckets(df: DataFrame, order_by, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                  rows: int | None = None) -> Buckets:
-    """Buckets of about ``rows_per_bucket`` rows on the first key column."""
-    keys = _as_list(order_by)
+    """Buckets of about ``rows_per_bucket`` rows in key order.
+
+    The sample holds ``SAMPLED_PER_BUCKET`` keys per bucket, one key for about 60,000 rows by
+    default; one split point per bucket reaches the driver.
+    """
     n = df.count() if rows is None else rows
     count = max(1, math.ceil(n / max(1, rows_per_bucket)))
-    count = min(count, MAX_BUCKETS)
-    if count == 1 or _numeric_key(df, keys[0]) is None:
-        return Buckets()
-    probs = [i / count for i in range(1, count)]
-    rel_err = 1.0 / (4 * count)
-    cuts = df.select(_numeric_key(df, keys[0]).alias("k")).approxQuantile("k", probs, rel_err)
-    cuts = [c for c in cuts if c is not None and not math.isnan(c)]
-    repeats = Counter(cuts)
-    # Equal keys can only be split when the key is a single column: the row hash is then
-    # the whole order among them.
-    heavy = ({v: c + 1 for v, c in repeats.items() if c > 1} if len(keys) == 1 else {})
-    return Buckets(sorted(repeats), heavy)
+    keys = df.select(_whole_key(df, order_by).alias("split"))
+    if count == 1:
+        return Buckets(df.sparkSession.createDataFrame([], keys.schema), 1)
+    sample = keys.sample(min(1.0, SAMPLED_PER_BUCKET * count / n), SAMPLE_SEED)
+    place = F.ntile(count).over(Window.orderBy("split"))
+    # The sample is drawn once: the split points are kept as values from here on.
+    splits = (sample.select("split", place.alias("part")).groupBy("part").agg(F.min("split").alias("split"))
+              .where(F.col("part") > 1).select("split").collect())
+    return Buckets(df.sparkSession.createDataFrame(splits, keys.schema), len(splits) + 1)
 
 
 def with_bucket(df: DataFrame, order_by, buckets: Buckets) -> DataFrame:
-    """Add the ranking bucket of each row (0 when there is a single bucket)."""
-    key = _as_list(order_by)[0]
-    if not buckets.splits:
+    """Add the ranking bucket of each row: the number of split points at or below its key."""
+    if buckets.count == 1:
         return df.withColumn(BUCKET, F.lit(0).cast("long"))
-    tmp = "_bucket_key"
-    # Null keys sort first, so they go to the first bucket with the smallest keys.
-    keyed = df.withColumn(tmp, F.coalesce(_numeric_key(df, key), F.lit(-math.inf)))
-    bucketizer = Bucketizer(
-        splits=[-math.inf] + buckets.splits + [math.inf], inputCol=tmp, outputCol=BUCKET,
-        handleInvalid="keep",
-    )
-    out = bucketizer.transform(keyed)
-    fan = buckets.fan
-    sub = F.lit(0)
-    if buckets.heavy:
-        # Position of the row hash in [0, 1), cut into ``parts`` equal ranges.
-        where = F.col(tmp)
-        share = _tiebreak(df).cast("double") / F.lit(2.0 ** 64) + F.lit(0.5)
-        for value, parts in buckets.heavy.items():
-            part = F.least(F.floor(share * parts), F.lit(parts - 1))
-            sub = F.when(where == F.lit(value), part).when(
-                (where > F.lit(value)) & (F.col(BUCKET) == F.lit(float(_bucket_of(buckets, value)))),
-                F.lit(parts)).otherwise(sub)
-    composite = F.col(BUCKET).cast("long") * F.lit(fan) + sub.cast("long")
-    return out.withColumn(BUCKET, composite).drop(tmp)
-
-
-def _bucket_of(buckets: Buckets, value: float) -> int:
-    """Index the bucketizer gives ``value``: the number of splits at or below it."""
-    return sum(1 for s in buckets.splits if s <= value)
+    splits = buckets.splits.agg(F.sort_array(F.collect_list("split"))).scalar()
+    # A binary search: try the largest step first and keep every step that stays at or below.
+    steps = F.array(*[F.lit(2 ** i) for i in reversed(range((buckets.count - 1).bit_length()))])
+
+    def step(found: F.Column, size: F.Column) -> F.Column:
+        reached = found["at"] + size
+        below = F.get(F.col("_splits"), reached - 1) <= found["key"]
+        return F.struct(F.when(below, reached).otherwise(found["at"]).alias("at"), found["key"].alias("key"))
+
+    start = F.struct(F.lit(0).alias("at"), _whole_key(df, order_by).alias("key"))
+    bucket = F.aggregate(steps, start, step, lambda found: found["at"].cast("long"))
+    return df.withColumn("_splits", splits).withColumn(BUCKET, bucket).drop("_splits")
 
 
 def bucket_offsets(bucketed: DataFrame) -> DataFrame:
@@ -147,16 +111,12 @@ def bucket_offsets(bucketed: DataFrame) -> DataFrame:
     )
 
 
-def rank_rows(df: DataFrame, order_by, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-              plan: RankPlan | None = None) -> DataFrame:
+def rank_rows(df: DataFrame, order_by,
+              rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """``df`` with a 1-based ``_rank`` in ascending ``order_by`` order (nulls first)."""
     keys = _as_list(order_by)
-    if plan is None:
-        buckets = plan_buckets(df, keys, rows_per_bucket)
-        offsets = bucket_offsets(with_bucket(df, keys, buckets))
-    else:
-        buckets, offsets = plan.buckets, plan.offsets
-    return rank_within_buckets(with_bucket(df, keys, buckets), keys, offsets, df.columns)
+    bucketed = with_bucket(df, keys, plan_buckets(df, keys, rows_per_bucket))
+    return rank_within_buckets(bucketed, keys, bucket_offsets(bucketed), df.columns)
 
 
 def rank_within_buckets(bucketed: DataFrame, order_by, offsets: DataFrame,

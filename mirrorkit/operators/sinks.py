@@ -10,7 +10,7 @@ Appends go into the version table behind the view, after the schemas were compar
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +73,8 @@ class Target:
 
     spark: SparkSession
     namespace: str
+    # Version tables written through this object, oldest first, by published name.
+    _made: dict[str, list[str]] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def create(cls, spark: SparkSession, purpose: str = "target") -> "Target":
@@ -124,7 +126,9 @@ class Target:
     def stage(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
               version: str | None = None) -> tuple[str, int]:
         """Write ``df`` whole into a new version table; return its name and row count."""
-        version = version or self.new_version_name(name)
+        if version is None:
+            version = self.new_version_name(name)
+            self._made.setdefault(name, []).append(version)
         obs = Observation(f"stage_{version}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         writer = observed.write.format("parquet").mode("errorifexists")
@@ -203,9 +207,17 @@ class Target:
         self.spark.catalog.refreshTable(quote_ident(self.namespace, version))
         return WriteResult(name, version, int(obs.get["rows"]))
 
-    def drop_versions(self, name: str, versions: list[str]) -> None:
-        """Drop version tables that this run made and no longer publishes."""
-        current = self.current_version(name)
-        for v in versions:
-            if v != current:
-                self.spark.sql(f"DROP TABLE IF EXISTS {quote_ident(self.namespace, v)}")
+    def keep_latest(self, name: str, versions: int = 2) -> list[str]:
+        """Drop old copies of ``name`` but for the latest ``versions``; return those dropped.
+
+        Only copies that this object wrote are dropped, and never the published one. Call it
+        after a refresh, once no reader needs the older copies any more.
+        """
+        if versions < 1:
+            raise ValueError("versions must be positive")
+        made, current = self._made.get(name, []), self.current_version(name)
+        old = [v for v in made[:-versions] if v != current]
+        for version in old:
+            self.spark.sql(f"DROP TABLE IF EXISTS {quote_ident(self.namespace, version)}")
+        self._made[name] = [v for v in made if v not in old]
+        return old

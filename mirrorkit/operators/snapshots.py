@@ -1,30 +1,26 @@
-"""Full copies into a folder split by month."""
+"""Full copies stored in one folder per month."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+
+from mirrorkit.operators.sinks import Target, WriteResult
 
 MONTH_COLUMN = "order_month"
 
 
-def snapshot_to_partitioned_folder(df: DataFrame, folder: str, time_column: str,
-                                   month_column: str = MONTH_COLUMN) -> None:
-    """Write ``df`` to ``folder`` with one sub-folder per ``YYYY-MM`` of ``time_column``.
+def replace_by_month(target: Target, df: DataFrame, name: str, time_column: str,
+                     month_column: str = MONTH_COLUMN) -> WriteResult:
+    """Replace ``name`` with ``df``, stored in one sub-folder per ``YYYY-MM`` of ``time_column``.
 
-    The write replaces the whole folder, so no month of an earlier copy survives. Rows
-    are clustered by month before the write so each task writes few month folders; the
-    rebalance hint lets adaptive execution split a month that holds most of the rows.
+    Every copy gets a folder of its own and is published once it is complete, so no month of
+    an earlier copy survives and a failed write leaves the earlier copy readable. Rows are
+    clustered by month before the write so each task writes few month folders; the rebalance
+    hint lets adaptive execution split a month that holds most of the rows.
     """
     month = F.date_format(F.col(time_column), "yyyy-MM")
     out = df.withColumn(month_column, month).hint("rebalance", month_column)
-    # Whatever the session does with partitions, this write replaces them all.
-    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(month_column).parquet(folder)
-
-
-def read_partitioned_folder(spark, folder: str, schema: StructType,
-                            month_column: str = MONTH_COLUMN) -> DataFrame:
-    """Read a month-split folder back, with the month kept as text."""
-    full = StructType(list(schema.fields) + [StructField(month_column, StringType())])
-    return spark.read.schema(full).parquet(folder)
+    version, rows = target.stage(out, name, partition_by=[month_column])
+    target.publish(name, version)
+    return WriteResult(name, version, rows)

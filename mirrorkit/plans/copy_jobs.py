@@ -14,9 +14,8 @@ from mirrorkit.functions.names import split_table_lists
 from mirrorkit.operators.chunks import chunk_boundaries, scan_chunked, scan_page
 from mirrorkit.operators.compare import sync_report
 from mirrorkit.operators.sinks import Target, describe_columns
-from mirrorkit.operators.snapshots import read_partitioned_folder, snapshot_to_partitioned_folder
+from mirrorkit.operators.snapshots import replace_by_month
 from mirrorkit.plans.sync import sync_group, sync_table, sync_table_chunked
-from mirrorkit.session import fresh_folder
 from mirrorkit.sources.tables import ParquetSource, scan_table
 
 ORDER_KEY = "order_id"
@@ -145,13 +144,12 @@ def shopper_sync_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orders_by_month_folder(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write shop_order into a folder split by order month; read the folder back."""
-    source = ParquetSource(spark, source_dir)
-    folder = fresh_folder(spark, "orders_by_month")
-    orders = source.read("shop_order")
-    snapshot_to_partitioned_folder(orders, folder, "date_add")
-    snapshot_to_partitioned_folder(orders, folder, "date_add")
-    return read_partitioned_folder(spark, folder, orders.schema)
+    """Copy shop_order into folders split by order month, replacing an earlier copy; read it back."""
+    target = Target.create(spark, "orders_by_month")
+    orders = ParquetSource(spark, source_dir).read("shop_order")
+    for _ in range(2):
+        replace_by_month(target, orders, "shop_order", "date_add")
+    return target.read("shop_order")
 
 
 # Revenue per shop and day, answered from the target's copies of the order table.

@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 from mirrorkit.operators import compare
 from mirrorkit.operators.merge import KeyedTable
 from mirrorkit.operators.sinks import Target
-from mirrorkit.operators.snapshots import snapshot_to_partitioned_folder
 from mirrorkit.operators.watermarks import WatermarkStore
 from mirrorkit.plans.change_jobs import sync_increment
-from mirrorkit.session import fresh_folder
 from mirrorkit.sources.dumps import insert_statements
 from mirrorkit.sources.scripts import split_statements
 
@@ -48,19 +46,6 @@ def test_interval_covers_in_95_of_100_cases():
         assert covered >= 0.95
 
 
-def test_no_stale_month_in_dynamic_mode(spark):
-    folder = fresh_folder(spark, "months")
-    rows = spark.range(60).selectExpr("id", "timestamp'2024-01-01' + make_interval(0, 0, 0, id) as t")
-    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        snapshot_to_partitioned_folder(rows, folder, "t")
-        snapshot_to_partitioned_folder(rows.where("id < 10"), folder, "t")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
-    assert spark.read.parquet(folder).count() == 10
-
-
 def test_increment_without_times_leaves_the_mark(spark):
     target = Target.create(spark, "marks")
     copy, store = KeyedTable(target, "t", "k", buckets=1), WatermarkStore(target)

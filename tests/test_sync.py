@@ -243,26 +243,61 @@ def test_clone_schema_lists_source_columns(spark, sf001):
     assert {r[3] for r in got} == {0}
 
 
-def test_month_folder_replaced_whole(spark, sf001):
+def test_month_copy_matches_sql(spark, sf001):
     got = copy_jobs.orders_by_month_folder(spark, sf001)
     want = duck_rows(sf001, "SELECT *, strftime(date_add, '%Y-%m') FROM shop_order")
     assert_same_rows(got, want)
 
 
-def test_ranks_split_a_heavy_key(spark):
-    # Made-up skew: one key value holds a third of the rows.
-    df = spark.range(30_000).selectExpr(
-        "CASE WHEN id % 3 = 0 THEN 500 ELSE id END AS k", "CAST(id AS STRING) AS v")
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_month_copy_leaves_no_stale_month(spark, sf001, mode):
+    from mirrorkit.operators.snapshots import replace_by_month
+
+    orders = spark.read.parquet(f"{sf001}/shop_order.parquet")
+    fewer = orders.where("date_add < TIMESTAMP_NTZ '2023-01-01'")
+    broken = orders.withColumn("valid", F.raise_error(F.lit("boom")).cast("tinyint"))
+    target = Target.create(spark, "month_copy")
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    try:
+        replace_by_month(target, orders, "shop_order", "date_add")
+        replace_by_month(target, fewer, "shop_order", "date_add")
+        with pytest.raises(PySparkException):
+            replace_by_month(target, broken, "shop_order", "date_add")
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    same_rows(target.read("shop_order").drop("order_month"), fewer)
+
+
+def test_old_copies_are_dropped_on_request(spark, sf001):
+    shops = spark.read.parquet(f"{sf001}/storefront.parquet")
+    target = Target.create(spark, "old_copies")
+    written = [target.replace(shops, "shop").version for _ in range(4)]
+    other = Target(spark, target.namespace)
+    assert other.keep_latest("shop", 1) == []  # it wrote none of them
+    assert target.keep_latest("shop", 2) == written[:2]
+    tables = {t.name for t in spark.catalog.listTables(target.namespace)}
+    assert tables == {"shop", *written[2:]}
+    same_rows(target.read("shop"), shops)
+
+
+@pytest.mark.parametrize("keys", [["k"], ["name"], ["shop", "name"]], ids=str)
+def test_ranks_split_any_key(spark, keys):
+    # Made-up skew: one number holds a third of the rows, all names start alike, and the
+    # first column of the composite key has two values only.
     from mirrorkit.operators.chunks import BUCKET, plan_buckets, with_bucket
 
-    buckets = plan_buckets(df, "k", rows_per_bucket=2_000)
-    assert buckets.heavy and 500.0 in buckets.heavy
-    sizes = [r[1] for r in with_bucket(df, "k", buckets).groupBy(BUCKET).count().collect()]
-    assert max(sizes) < 10_000 / 2
-    ranked = rank_rows(df, "k", rows_per_bucket=2_000).collect()
-    assert sorted(r["_rank"] for r in ranked) == list(range(1, 30_001))
-    by_rank = sorted(ranked, key=lambda r: r["_rank"])
-    assert [r["k"] for r in by_rank] == sorted(r["k"] for r in ranked)
+    df = spark.range(30_000).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 500 ELSE id END AS k",
+        "CASE WHEN id % 1000 = 7 THEN NULL ELSE concat('order-number-', id * 7919 % 30011) END AS name",
+        "IF(id % 10 = 0, 2, 1) AS shop", "id AS v")
+    buckets = plan_buckets(df, keys, rows_per_bucket=2_000)
+    sizes = [r[1] for r in with_bucket(df, keys, buckets).groupBy(BUCKET).count().collect()]
+    assert len(sizes) == 15 and max(sizes) < 4_000
+    by_rank = rank_rows(df, keys, rows_per_bucket=2_000).orderBy("_rank").collect()
+    assert [r["_rank"] for r in by_rank] == list(range(1, 30_001))
+    order = [tuple((r[k] is not None, r[k]) for k in keys) for r in by_rank]
+    assert order == sorted(order, key=lambda row: tuple((there, value if there else 0) for there, value in row))
 
 
 def test_chunked_copy_with_heavy_key(spark, tmp_path):
