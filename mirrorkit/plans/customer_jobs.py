@@ -1,10 +1,16 @@
-"""Customer jobs: accounts of one person, and who redeems personal vouchers."""
+"""Customer jobs: accounts of one person, past versions, masked copies, and who redeems vouchers."""
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mirrorkit.operators import identity, propensity
+from mirrorkit.operators import history, identity, propensity
+from mirrorkit.operators.masking import mask_shoppers
+from mirrorkit.operators.sinks import Target
 from mirrorkit.plans.dump_jobs import DUMPED_TABLE
 from mirrorkit.sources import dumps
 from mirrorkit.sources.tables import ParquetSource
@@ -32,3 +38,23 @@ def voucher_redemption_propensity(spark: SparkSession, source_dir: str) -> DataF
                                            _t(spark, source_dir, "shop_order"))
     labels = propensity.redemption_labels(vouchers, _t(spark, source_dir, "order_voucher"))
     return propensity.score_vouchers(features, labels, VOUCHER_CUTOFF)
+
+
+def shopper_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of every shopper with the time from and until which it was valid."""
+    return history.shopper_history(_t(spark, source_dir, "shopper"), _t(spark, source_dir, "change_log"))
+
+
+def masked_customer_copy(spark: SparkSession, source_dir: str, secret: bytes | None = None) -> DataFrame:
+    """Copy shoppers and orders into a fresh target without personal data; read the shoppers back.
+
+    The same ``secret`` gives the same masks in every run. It defaults to the environment variable
+    MASKING_SECRET; if that is unset too, a new random secret is used, so that masks of
+    different runs don't match.
+    """
+    secret = secret or os.environ.get("MASKING_SECRET", "").encode() or secrets.token_bytes(32)
+    target = Target.create(spark, "masked_copy")
+    target.replace(mask_shoppers(_t(spark, source_dir, "shopper"), secret), "shopper")
+    orders = _t(spark, source_dir, "shop_order")
+    target.replace(orders.withColumn("gift_message", F.lit(None).cast("string")), "shop_order")
+    return target.read("shopper")
