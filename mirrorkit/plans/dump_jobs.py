@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mirrorkit.operators.dump_export import read_dump, write_dump
+from mirrorkit.operators.merge import KeyedTable
 from mirrorkit.operators.sinks import Target
+from mirrorkit.operators.watermarks import WatermarkStore
 from mirrorkit.session import fresh_folder
 from mirrorkit.sources import dumps
 from mirrorkit.sources.tables import ParquetSource
@@ -53,6 +57,41 @@ def dump_load_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     return dumps.latest_rows(lines, _schema(lines), DUMPED_KEY, DUMPED_TABLE)
 
 
+def dump_load_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring an address copy up to date from the dump files exported since it was loaded."""
+    lines = _lines(spark, source_dir)
+    schema = _schema(lines)
+    target = Target.create(spark, "dump_incremental")
+    copy, store = KeyedTable(target, DUMPED_TABLE, DUMPED_KEY), WatermarkStore(target)
+    copy.create(dumps.latest_rows(lines, schema, DUMPED_KEY, DUMPED_TABLE))
+    store.save(DUMPED_TABLE, last_export(lines))
+    folder = lines.unionByName(ParquetSource(spark, source_dir).read("dump_update_line"))
+    load_new_exports(folder, schema, copy, store)
+    return copy.read()
+
+
+def last_export(lines: DataFrame) -> str | None:
+    """The latest export time among dump files, as text; None without files."""
+    return lines.agg(F.max(dumps.export_stamp(F.col("dump_file"))).cast("string")).first()[0]
+
+
+def load_new_exports(lines: DataFrame, schema: StructType, copy: KeyedTable, store: WatermarkStore) -> bool:
+    """Merge the rows of files exported after the last loaded export time; false if there are none.
+
+    The new export time is stored after the merge, so a run that stops in between loads the same
+    files again, which changes nothing.
+    """
+    mark = store.load(copy.name)
+    new = lines if mark is None else lines.where(
+        dumps.export_stamp(F.col("dump_file")) > F.lit(mark).cast("timestamp_ntz"))
+    latest = last_export(new)
+    if latest is None:
+        return False
+    copy.merge(upserts=dumps.latest_rows(new, schema, copy.key, copy.name))
+    store.save(copy.name, latest)
+    return True
+
+
 def dump_file_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per dump file: table, chunk, export time, statements, rows and completeness."""
     return dumps.file_checks(_lines(spark, source_dir))
