@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorkit.llm import exact_dedup, jobs, secret_scan, simhash, toxicity
-from mirrorkit.llm.rows import numbered, stored
+from mirrorkit.llm.rows import lasting_numbered, stored
 
 # Score from which a document counts as toxic.
 TOXIC = 0.5
@@ -20,8 +20,9 @@ TOXIC = 0.5
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below one half."""
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
-    toxic = toxicity.score_toxicity(docs, labels).where(F.col("score") >= TOXIC).select("row_no")
-    return numbered(docs).join(toxic, "row_no", "left_anti").select("doc.*")
+    rows = lasting_numbered(docs)
+    toxic = toxicity.score_toxicity(rows, labels).where(F.col("score") >= TOXIC).select("row_no")
+    return rows.join(toxic, "row_no", "left_anti").select("doc.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorkit.llm.rows import numbered, stored
+from mirrorkit.llm.rows import lasting_numbered, numbered, stored
 from mirrorkit.session import fresh_folder
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -81,7 +81,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     hits = stored(_seen(spark, arrivals, folder, files_per_batch).where("copies > 1"), "text_hits")
     # Every text of a digest is the same exactly if the least is the greatest.
-    texts = rows.select(content.alias("content"), "row_no", "id", F.length("text").alias("n_points"))
+    texts = rows.select(content.alias("content"))
     texts = texts.withColumn("digest", digest_of(F.sha2("content", 256)))
     # Most texts have no hit and are left out before the shuffle, by a table of at most MARKS rows.
     mark = F.pmod(F.xxhash64("digest"), F.lit(MARKS))
@@ -93,10 +93,9 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     groups = hits.join(mixed, "digest", "left_anti").select("digest", F.lit(None).cast("string").alias("sha_"), "best", "copies")
     keyed = arrivals.select("*", F.lit(None).cast("string").alias("sha_"))
     if not mixed.isEmpty():
-        apart = texts.join(mixed, "digest", "left_semi")
-        groups = groups.unionByName(apart.groupBy("digest", "content").agg(
-            F.max(_best()).alias("best"), F.count("*").alias("copies")).select(
-            "digest", F.sha2("content", 256).alias("sha_"), "best", "copies"))
+        apart = arrivals.join(mixed, "digest", "left_semi")
+        groups = groups.unionByName(apart.groupBy("digest", F.col("sha").alias("sha_")).agg(
+            F.max(_best()).alias("best"), F.count("*").alias("copies")))
         keyed = arrivals.join(mixed.withColumn("shared", F.lit(True)), "digest", "left").withColumn(
             "sha_", F.when(F.col("shared"), F.col("sha"))).drop("shared")
     groups = groups.select(F.concat_ws("/", "digest", "sha_").alias("key"), "best", "copies")
@@ -111,5 +110,6 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that stay, with all their columns: one row of every distinct text."""
-    copies = find_copies(docs, id_col, text_col).where("not kept").select("row_no")
-    return numbered(docs).join(copies, "row_no", "left_anti").select("doc.*")
+    rows = lasting_numbered(docs)
+    copies = find_copies(rows, id_col, text_col).where("not kept").select("row_no")
+    return rows.join(copies, "row_no", "left_anti").select("doc.*")

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorkit.llm.rows import numbered, stored
+from mirrorkit.llm.rows import lasting_numbered, stored
 
 GRAM = 64
 # Text that is put in suffix order at once, and the most that one anchor may gather.
@@ -205,7 +205,7 @@ def find_repeats(docs: DataFrame, length: int = 400, text_col: str = "text") ->
     A string is repeated if it starts anywhere else too, in the same document or another. One
     document may have overlapping stretches. Null texts are empty; ``length`` is at least GRAM.
     """
-    texts = numbered(docs).select("row_no", F.coalesce(F.col(f"doc.{text_col}"), F.lit("")).alias("text"))
+    texts = lasting_numbered(docs).select("row_no", F.coalesce(F.col(f"doc.{text_col}"), F.lit("")).alias("text"))
     texts = texts.where(F.octet_length("text") >= length)
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -252,7 +252,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     ``spans`` are the removed runs of bytes, as ``start, end``; ``kept`` is what remains of the
     text. All copies of a repeated passage go, as each repeats the others.
     """
-    spans = stored(find_repeats(docs, length, text_col).groupBy("row_no").agg(
+    numbered = lasting_numbered(docs.select(id_col, text_col))
+    spans = stored(find_repeats(numbered, length, text_col).groupBy("row_no").agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("found")), "repeats")
 
     @F.pandas_udf("spans array<struct<start:int,end:int>>, kept binary")
@@ -271,7 +272,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
                 out.append((merged, b"".join(text[a:b] for a, b in zip(ends, starts, strict=True))))
             yield pd.DataFrame(out, columns=["spans", "kept"])
 
-    rows = numbered(docs).select("row_no", F.col(f"doc.{id_col}").alias("doc_id"),
-                                 F.coalesce(F.col(f"doc.{text_col}"), F.lit("")).alias("text"))
+    rows = numbered.select("row_no", F.col(f"doc.{id_col}").alias("doc_id"),
+                           F.coalesce(F.col(f"doc.{text_col}"), F.lit("")).alias("text"))
     joined = rows.join(spans, "row_no", "left").withColumn("cut", cut("text", "found"))
     return joined.select("row_no", "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "cut.spans", "cut.kept")

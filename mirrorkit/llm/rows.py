@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +13,8 @@ from mirrorkit.session import fresh_folder
 
 # Rows that one task sorts when rows are ranked.
 ROWS_PER_BUCKET = 50_000
+# Row numbers that each file has to itself.
+MAX_FILE_ROWS = 1 << 40
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -28,12 +31,37 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 def numbered(docs: DataFrame) -> DataFrame:
     """``row_no, doc``: every input row as a struct, with a number of its own.
 
-    Numbers come from the row's place in its partition, so repeated rows stay apart.
-    ``docs`` must read stored tables: a second run over the same files numbers alike.
+    Numbers come from the row's place in its partition, so repeated rows stay apart. How files
+    are split depends on the cores at hand, so a second read may number rows differently: what
+    meets rows again by number takes them from ``lasting_numbered``. Numbered rows keep their numbers.
     """
+    if docs.columns == ["row_no", "doc"]:
+        return docs
     return docs.select(F.monotonically_increasing_id().alias("row_no"), F.struct("*").alias("doc"))
 
 
+def lasting_numbered(docs: DataFrame) -> DataFrame:
+    """``row_no, doc`` as in ``numbered``, with the same numbers on every read.
+
+    Rows of files are numbered by file and place in it. Rows that come from elsewhere, or that
+    a join or an explode has repeated, are written once with their numbers.
+    """
+    if docs.columns == ["row_no", "doc"]:
+        return docs
+    path, place = F.col("_metadata.file_path").alias("path_"), F.col("_metadata.row_index").alias("place_")
+    try:
+        places = docs.select(path, place)
+    except AnalysisException:
+        return stored(numbered(docs), "numbered_rows")
+    files = places.groupBy("path_", "place_").agg(F.count("*").alias("n")).groupBy("path_").agg(F.max("n")).collect()
+    if any(most > 1 for _, most in files):
+        return stored(numbered(docs), "numbered_rows")
+    order = [(name, at * MAX_FILE_ROWS) for at, name in enumerate(sorted(name for name, _ in files))]
+    first = F.broadcast(docs.sparkSession.createDataFrame(order, "path_ string, first_ long"))
+    return docs.select(F.struct("*").alias("doc"), path, place).join(first, "path_").select(
+        (F.col("first_") + F.col("place_")).alias("row_no"), "doc")
+
+
 def rank_within(rows: DataFrame, group: str, order: Sequence[str], name: str,
                 rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add column ``name``: a gapless rank from 0 within each value of ``group``.

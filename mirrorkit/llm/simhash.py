@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorkit.llm.links import components
-from mirrorkit.llm.rows import numbered, stored
+from mirrorkit.llm.rows import lasting_numbered, numbered, stored
 
 BITS = 64
 SEED = 42
@@ -101,8 +101,9 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """The documents with one of each group left, the one with the smallest id, and all their columns."""
-    groups = stored(group_near_copies(docs, id_col, text_col, shingle_words, max_distance), "near_copies")
+    rows = lasting_numbered(docs)
+    groups = stored(group_near_copies(rows, id_col, text_col, shingle_words, max_distance), "near_copies")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_no"))
     keep = groups.groupBy("root").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = groups.join(keep, "root").where("row_no != first.row_no").select("row_no")
-    return numbered(docs).join(copies, "row_no", "left_anti").select("doc.*")
+    return rows.join(copies, "row_no", "left_anti").select("doc.*")

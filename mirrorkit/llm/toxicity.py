@@ -112,7 +112,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     share = min(1.0, training_rows / max(known.count(), 1))
     draw = F.pmod(F.xxhash64(F.lit("training"), id_col), F.lit(1_000_000))
     sample = known.where(draw < int(share * 1_000_000))
-    texts = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = numbered(docs).select(F.col(f"doc.{id_col}"), F.coalesce(F.col(f"doc.{text_col}"), F.lit("")).alias("text"))
     # The sample is bounded by training_rows, so it can be sent to every task.
     labelled = stored(texts.join(F.broadcast(sample), id_col).select(id_col, "text", "toxic"), "labelled_texts")
     lexicon = learn_lexicon(labelled)

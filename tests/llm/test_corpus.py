@@ -106,6 +106,29 @@ def test_near_copies_match_all_pairs(spark, docs):
     assert {r.fingerprint for r in got if r.doc_id in (0, 1, 2)} == {"0" * 16}
 
 
+@pytest.mark.parametrize("clean", [exact_dedup.without_copies, simhash.without_near_copies, repeats.remove_repeats])
+def test_rows_are_met_again_when_files_are_split_otherwise(spark, clean):
+    texts = [" ".join(hashlib.sha256(b"%d %d" % (i, k)).hexdigest() for k in range(8 + i)) for i in range(20)]
+    table = rows.stored(spark.createDataFrame(list(enumerate(texts * 2)), "doc_id long, text string").repartition(8), "split")
+    begun = clean(table)
+    spark.conf.set("spark.sql.files.minPartitionNum", 1)
+    try:
+        got = begun.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    if clean is repeats.remove_repeats:
+        assert [bytes(r.kept) for r in got] == [b""] * 40
+    else:
+        assert sorted(r.text for r in got) == sorted(texts)
+
+
+def test_row_numbers_are_unique_for_files_repeated_rows_and_local_rows(spark, docs):
+    twice = docs.crossJoin(spark.range(2))
+    for table in (docs, twice, spark.range(5).toDF("doc_id")):
+        found = rows.lasting_numbered(table)
+        assert found.select("row_no").distinct().count() == found.count() == table.count()
+
+
 @pytest.mark.parametrize("distance", [1, 3, 6])
 def test_pairs_of_fingerprints(spark, distance):
     rng = np.random.default_rng(distance)
