@@ -2,8 +2,8 @@
 
 Two Markov models tell how likely each character follows another: one for random strings and
 one for ordinary words and identifiers. They are trained from a labelled sample, in which the
-values that the patterns find are random and all other long words are ordinary. A long word is
-a secret when the random model explains it clearly better.
+values that the patterns find are random and all other long words are ordinary. A run inside a
+long word is a secret when the random model explains it clearly better.
 """
 
 from __future__ import annotations
@@ -29,10 +29,11 @@ ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_=-"
 WORD = re.compile(r"[0-9A-Za-z+/_=-]{16,}")
 CODE = np.zeros(128, np.int64)
 CODE[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
-# Mean log-likelihood ratio per character from which a word counts as random.
+# Mean log-likelihood ratio per character from which a run counts as random.
 THRESHOLD = 1.0
-# Letters or digits alone are names, rulers and numbers.
+SEPARATORS = "+/_=-"
 MIXED = re.compile(r"(?=.*[0-9]).*[A-Za-z]")
+# Letters or digits alone are names, rulers and numbers.
 # Steps from each character that what is expected of it weighs as much as.
 PRIOR_STEPS = 50
 # Documents from which the models are trained, at most about.
@@ -99,13 +100,52 @@ def train_models(docs: DataFrame, text_col: str = "text", sample_documents: int
     return (logs[1] - logs[0]).ravel()
 
 
+def _whole_parts(text: str, start: int, low: int, high: int, end: int) -> tuple[int, int]:
+    """The run from ``low`` to ``high`` with parts between separators taken whole, or left out if mostly outside."""
+    before = max(start, *(text.rfind(c, start, low) + 1 for c in SEPARATORS))
+    after = min([end, *(at for c in SEPARATORS if (at := text.find(c, high, end)) >= 0)])
+    inside = [at for at in range(low, high) if text[at] in SEPARATORS]
+    first = inside[0] + 1 if inside and inside[0] + 1 - low < low - before else before
+    last = inside[-1] if inside and high - inside[-1] < after - high else after
+    low, high = (first, last) if last - first >= MIN_VALUE else (before, after)
+    return high - len(text[low:high].lstrip(SEPARATORS)), high
+
+
+def _random_runs(text: str, start: int, end: int, ratios: np.ndarray, threshold: float, form: re.Pattern) -> Iterator[tuple[int, int]]:
+    """``start, end`` of runs of ``form`` whose mean ratio exceeds ``threshold``, in whole parts."""
+    least, open_ = MIN_WORD - 1, [(start, end)]
+    while open_:
+        start, end = open_.pop()
+        if end - start < MIN_WORD:
+            continue
+        sums = np.append(0.0, np.cumsum(ratios[_steps(text[start:end])] - threshold))
+        gains = sums[least:] - np.minimum.accumulate(sums[:-least])
+        best = int(gains.argmax())
+        if gains[best] <= 0:
+            continue
+        low, high = start + int(sums[:best + 1].argmin()), start + best + least + 1
+        low, high = _whole_parts(text, start, low, high, end)
+        if form.match(text[low:high]):
+            yield low, high
+        open_ += [(start, low), (high, end)]
+
+
+def _uncovered(start: int, end: int, spans: list[Span]) -> Iterator[tuple[int, int]]:
+    """``start, end`` of what ``spans`` leave of a stretch."""
+    for low, high, _ in sorted(spans):
+        if low < end and start < high:
+            yield start, low
+            start = high
+    yield start, end
+
+
 def secret_spans(text: str, ratios: np.ndarray, threshold: float = THRESHOLD) -> list[Span]:
-    """``start, end, kind`` of known forms and of long words that look random, by start."""
+    """``start, end, kind`` of known forms and of runs in long words that look random, by start."""
     spans = known_spans(text)
     for word in WORD.finditer(text):
-        start, end = word.span()
-        if MIXED.match(word[0]) and ratios[_steps(word[0])].mean() > threshold and all(end <= s or e <= start for s, e, _ in spans):
-            spans.append((start, end, "random"))
+        for least, form in ((threshold, MIXED),):
+            for low, high in list(_uncovered(*word.span(), spans)):
+                spans += [(*run, "random") for run in _random_runs(text, low, high, ratios, least, form)]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
@@ -123,8 +163,8 @@ def find_secrets(docs: DataFrame, ratios: np.ndarray, id_col: str = "doc_id", te
                  threshold: float = THRESHOLD) -> DataFrame:
     """``row_no, doc_id, spans`` for every input row; spans are ``start, end, kind`` in code points.
 
-    Known forms are always reported. Long words outside them are reported as ``random`` when
-    their mean ratio per step exceeds ``threshold``. A null text has no spans.
+    Known forms are always reported. Runs of long words outside them are reported as ``random``
+    when their mean ratio per step exceeds ``threshold``. A null text has no spans.
     """
     @F.pandas_udf("array<struct<start:int,end:int,kind:string>>")
     def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
