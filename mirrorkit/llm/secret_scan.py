@@ -33,7 +33,9 @@ CODE[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
 THRESHOLD = 1.0
 SEPARATORS = "+/_=-"
 MIXED = re.compile(r"(?=.*[0-9]).*[A-Za-z]")
-# Letters or digits alone are names, rulers and numbers.
+# Runs without a digit are mostly names, so their ratio must be higher by this. Digits alone are numbers.
+LETTERS = re.compile(r"[^0-9]*[A-Za-z][^0-9]*\Z")
+LETTERS_MORE = 0.5
 # Steps from each character that what is expected of it weighs as much as.
 PRIOR_STEPS = 50
 # Documents from which the models are trained, at most about.
@@ -143,7 +145,7 @@ def secret_spans(text: str, ratios: np.ndarray, threshold: float = THRESHOLD) ->
     """``start, end, kind`` of known forms and of runs in long words that look random, by start."""
     spans = known_spans(text)
     for word in WORD.finditer(text):
-        for least, form in ((threshold, MIXED),):
+        for least, form in ((threshold, MIXED), (threshold + LETTERS_MORE, LETTERS)):
             for low, high in list(_uncovered(*word.span(), spans)):
                 spans += [(*run, "random") for run in _random_runs(text, low, high, ratios, least, form)]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))

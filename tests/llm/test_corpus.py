@@ -246,15 +246,16 @@ def test_secrets_of_known_form_and_random_words(spark):
     assert masked[3] == "see [secret] here" and masked[4] == texts[4] and masked[6] is None
 
 
-def test_random_runs_inside_words(spark):
+def test_random_runs_inside_words_and_of_letters_alone(spark):
     # All keys are made up for the test.
-    path, key = "/services/internal/customers/overview/", "q7Xz2LmP9vRt4YwB8nKd"
+    path, key, letters = "/services/internal/customers/overview/", "q7Xz2LmP9vRt4YwB8nKd", "qXzLmPvRtYwBnKdGhJsC"
     ordinary = spark.createDataFrame([(i, f"considerations_misunderstandings {path} {'0a1b2c3d' * 2}{i}") for i in range(50)],
                                      "doc_id long, text string")
     ratios = secret_scan.train_models(ordinary)
     access = "AKIA" + "Q7" * 8
     assert secret_scan.masked(f"at {path}{key} now", ratios, "*") == f"at {path}* now"
     assert secret_scan.masked(f"{access}/{key}", ratios, "*") == "*/*"
+    assert secret_scan.masked(f"use {letters} now", ratios, "*") == "use * now"
     assert secret_scan.masked(f"{path}considerations", ratios, "*") == f"{path}considerations"
 
 
