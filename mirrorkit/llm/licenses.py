@@ -1,10 +1,10 @@
-"""License scans by voting on diagonals.
+"""License scans by word pairs that line up with license templates.
 
 Every pair of neighbouring words in a document is joined to the places where the license
-templates hold the same pair. A match votes for a diagonal: the document position at which
-the template would start. A phrase that is quoted word for word gathers all its votes on one
-diagonal. Inserted or missing words spread a template over neighbouring diagonals, which are
-merged before the span they cover is checked. Only the template table, a constant of this
+templates hold the same pair. From each match on, the matches within about the template's
+length are checked: a phrase must follow word for word, and of a template enough pairs must
+follow in its own order, each counted once, so words may be inserted, changed or missing.
+Only the template table, a constant of this
 module, is broadcast; all else is one pass over the texts and one aggregation by document.
 """
 
@@ -35,7 +35,7 @@ TEMPLATES = {
     "mpl": "this source code form is subject to the terms of the mozilla public license",
 }
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# Diagonals this close belong to one copy of a template.
+# Words that may be inserted into a copy of a template: a quarter of its length, or this many.
 SLACK = 4
 # Share of a template's word pairs that a changed copy must still hold.
 MIN_COVERAGE = 0.6
@@ -54,16 +54,27 @@ def template_pairs(spark: SparkSession, phrases: Mapping[str, str], templates: M
 
     One more row, without words, meets the header row of every document.
     """
-    rows = [("", HEADER, None, None, True, 1)]
+    rows = [(0, "", HEADER, None, None, True, 1)]
     for exact, texts in ((True, phrases), (False, templates)):
         for label, text in sorted(texts.items()):
-            words = text.split()
-            rows += [(label, at, *pair, exact, len(words) - 1)
+            words, template = text.split(), rows[-1][0] + 1
+            rows += [(template, label, at, *pair, exact, len(words) - 1)
                      for at, pair in enumerate(zip(words, words[1:], strict=False))]
-    pairs = spark.createDataFrame(rows, "label string, at int, t1 string, t2 string, exact boolean, pairs int")
+    pairs = spark.createDataFrame(rows, "template int, label string, at int, t1 string, t2 string, exact boolean, pairs int")
     return pairs.withColumn("pair", F.xxhash64("t1", "t2"))
 
 
+def _in_order(near: Column) -> Column:
+    """The most matches of which each lies further on in the text and in the template than the one before."""
+    def longer(ends: Column, hit: Column) -> Column:
+        # ends[k]: the earliest template place at which k + 1 matches in order can end.
+        at = -hit["back"]
+        below = F.filter(ends, lambda end: end < at)
+        return F.concat(below, F.array(at), F.slice(ends, F.size(below) + 2, F.size(ends) + 1))
+
+    return F.aggregate(near, F.array().cast("array<int>"), longer, F.size)
+
+
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   phrases: Mapping[str, str] = PHRASES, templates: Mapping[str, str] = TEMPLATES) -> DataFrame:
     """One row per input row: word count, places of phrases, labels found and a score.
@@ -71,7 +82,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Words are runs of digits, a-z after lower-casing A-Z, and characters beyond ASCII; a null
     text has none. ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell where
     phrases (two words or more) stand; places may overlap. ``labels`` adds the templates of
-    which a span holds at least ``MIN_COVERAGE``; ``score`` is the best coverage, 1 for a phrase.
+    which a span holds at least ``MIN_COVERAGE`` in order; ``score`` is the best coverage, 1 for a phrase.
     """
     spark = docs.sparkSession
     parts = F.split(ascii_lower(F.coalesce(F.col(f"doc.{text_col}"), F.lit(""))), NOT_WORD)
@@ -87,18 +98,21 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     marks = F.broadcast(template_pairs(spark, phrases, templates))
     hits = each.join(marks, (F.xxhash64("w1", "w2") == marks["pair"])
                      & F.col("w1").eqNullSafe(F.col("t1")) & F.col("w2").eqNullSafe(F.col("t2")))
-    diagonals = hits.groupBy("row_no", "id", "n_words", "label", "exact", "pairs",
-                             (F.col("i") - F.col("led") - F.col("at")).alias("start")).agg(F.count("*").alias("votes"))
-    diagonals = diagonals.where("label = '' or not exact or votes = pairs")
-
-    of_template = Window.partitionBy("row_no", "label").orderBy("start")
-    apart = F.col("exact") | (F.col("start") - F.coalesce(F.lag("start").over(of_template), F.col("start")) > SLACK)
-    spans = diagonals.withColumn("apart", apart.cast("int"))
-    spans = spans.withColumn("span", F.sum("apart").over(of_template))
-    spans = spans.groupBy("row_no", "id", "n_words", "label", "exact", "pairs", "span").agg(
-        F.min("start").alias("start"), F.least(F.sum("votes") / F.first("pairs"), F.lit(1.0)).alias("coverage"))
+    # What follows each match, up to the length of a copy with words inserted.
+    reach = F.col("pairs") + F.when(F.col("exact"), 0).otherwise(F.greatest(F.lit(SLACK), F.floor(F.col("pairs") / 4)))
+    longest = max([len(text.split()) for text in (*phrases.values(), *templates.values())], default=0)
+    ahead = Window.partitionBy("row_no", "template").orderBy("i").rangeBetween(0, longest + max(SLACK, longest // 4))
+    spans = hits.select("row_no", "id", "n_words", "template", "label", "exact", "pairs", "at", "i",
+                        (F.col("i") - F.col("led")).alias("start"), reach.cast("int").alias("reach"))
+    # Of pairs at one place only one counts, so the later ones of the template come first.
+    spans = spans.withColumn("near", F.collect_list(F.struct("i", (-F.col("at")).alias("back"))).over(ahead))
+    spans = spans.withColumn("near", F.filter("near", lambda h: h["i"] < F.col("i") + F.col("reach")))
+    whole = (F.col("at") == 0) & (F.size(F.filter("near", lambda h: h["i"] + h["back"] == F.col("i"))) == F.col("pairs"))
+    enough = F.size(F.array_distinct(F.col("near.back"))) >= F.col("pairs") * MIN_COVERAGE
+    spans = spans.withColumn("coverage", F.when(F.col("exact"), whole.cast("double")).when(
+        enough, _in_order(F.array_sort("near")) / F.col("pairs")).otherwise(0.0))
     found = F.col("label") != ""
-    base = found & F.col("exact")
+    base = found & F.col("exact") & (F.col("coverage") == 1)
     any_label = base | (found & (F.col("coverage") >= MIN_COVERAGE))
 
     def names(which: Column) -> Column:

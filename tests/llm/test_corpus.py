@@ -156,6 +156,14 @@ def test_license_phrases_and_changed_templates(spark, docs):
     assert {r.doc_id: r.labels for r in found.collect()} == {1: "mit", 2: ""}
 
 
+def test_license_words_count_once_and_in_order(spark):
+    words = licenses.TEMPLATES["mpl"].split()
+    texts = ["this sale is subject to the terms of the laws of the parliament of the land",
+             " ".join(" ".join(words[i:i + 2]) for i in range(len(words) - 2, -1, -1)), " ".join(words)]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: (r.labels, r.score) for r in found.collect()} == {0: ("", 0.0), 1: ("", 0.0), 2: ("mpl", 1.0)}
+
+
 @pytest.mark.parametrize("large", [10 ** 9, 0])
 def test_repeated_bytes_match_all_windows(spark, docs, monkeypatch, large):
     monkeypatch.setattr(repeats, "ANCHOR_BYTES", large)
