@@ -10,7 +10,7 @@ module, is broadcast; all else is one pass over the texts and one aggregation by
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +34,45 @@ TEMPLATES = {
            "and associated documentation files",
     "mpl": "this source code form is subject to the terms of the mozilla public license",
 }
+# Later paragraphs of the same licenses and their notices, each found by itself.
+LATER_PARTS = {
+    "apache": [
+        "you may obtain a copy of the license at http www apache org licenses license 2 0",
+        "unless required by applicable law or agreed to in writing software distributed under the license is "
+        "distributed on an as is basis without warranties or conditions of any kind either express or implied",
+        "see the license for the specific language governing permissions and limitations under the license",
+    ],
+    "bsd": [
+        "redistributions of source code must retain the above copyright notice this list of conditions and the "
+        "following disclaimer",
+        "redistributions in binary form must reproduce the above copyright notice this list of conditions and the "
+        "following disclaimer in the documentation and or other materials provided with the distribution",
+        "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission",
+        "this software is provided by the copyright holders and contributors as is and any express or implied "
+        "warranties including but not limited to the implied warranties of merchantability and fitness for a "
+        "particular purpose are disclaimed",
+        "in no event shall the copyright holder or contributors be liable for any direct indirect incidental special "
+        "exemplary or consequential damages including but not limited to procurement of substitute goods or services "
+        "loss of use data or profits or business interruption however caused and on any theory of liability whether in "
+        "contract strict liability or tort including negligence or otherwise arising in any way out of the use of this "
+        "software even if advised of the possibility of such damage",
+    ],
+    "cc": ["to view a copy of this license visit http creativecommons org licenses"],
+    "mit": [
+        "to deal in the software without restriction including without limitation the rights to use copy modify merge "
+        "publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is "
+        "furnished to do so subject to the following conditions",
+        "the above copyright notice and this permission notice shall be included in all copies or substantial portions "
+        "of the software",
+        "the software is provided as is without warranty of any kind express or implied including but not limited to "
+        "the warranties of merchantability fitness for a particular purpose and noninfringement",
+        "in no event shall the authors or copyright holders be liable for any claim damages or other liability whether "
+        "in an action of contract tort or otherwise arising from out of or in connection with the software or the use or "
+        "other dealings in the software",
+    ],
+    "mpl": ["if a copy of the mpl was not distributed with this file you can obtain one at http mozilla org mpl 2 0"],
+}
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Words that may be inserted into a copy of a template: a quarter of its length, or this many.
 SLACK = 4
@@ -49,14 +88,16 @@ def ascii_lower(text: Column) -> Column:
     return F.when(odd, F.translate(text, upper, upper.lower())).otherwise(F.lower(text))
 
 
-def template_pairs(spark: SparkSession, phrases: Mapping[str, str], templates: Mapping[str, str]) -> DataFrame:
+def template_pairs(spark: SparkSession, phrases: Mapping[str, str], templates: Mapping[str, str],
+                   later: Mapping[str, Sequence[str]]) -> DataFrame:
     """One row per pair of neighbouring words of each phrase and template, keyed by hash.
 
     One more row, without words, meets the header row of every document.
     """
     rows = [(0, "", HEADER, None, None, True, 1)]
-    for exact, texts in ((True, phrases), (False, templates)):
-        for label, text in sorted(texts.items()):
+    parts = [(label, text) for label, texts in later.items() for text in texts]
+    for exact, texts in ((True, phrases.items()), (False, [*templates.items(), *parts])):
+        for label, text in sorted(texts):
             words, template = text.split(), rows[-1][0] + 1
             rows += [(template, label, at, *pair, exact, len(words) - 1)
                      for at, pair in enumerate(zip(words, words[1:], strict=False))]
@@ -76,7 +117,8 @@ def _in_order(near: Column) -> Column:
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  phrases: Mapping[str, str] = PHRASES, templates: Mapping[str, str] = TEMPLATES) -> DataFrame:
+                  phrases: Mapping[str, str] = PHRASES, templates: Mapping[str, str] = TEMPLATES,
+                  later: Mapping[str, Sequence[str]] = LATER_PARTS) -> DataFrame:
     """One row per input row: word count, places of phrases, labels found and a score.
 
     Words are runs of digits, a-z after lower-casing A-Z, and characters beyond ASCII; a null
@@ -95,12 +137,12 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     w1 = F.when(F.col("i") >= 0, F.get("w", F.col("i")))
     w2 = F.when(F.col("i") >= 0, F.get("w", F.col("i") + 1))
     each = each.select("row_no", "id", "n_words", "led", "i", w1.alias("w1"), w2.alias("w2"))
-    marks = F.broadcast(template_pairs(spark, phrases, templates))
+    marks = F.broadcast(template_pairs(spark, phrases, templates, later))
     hits = each.join(marks, (F.xxhash64("w1", "w2") == marks["pair"])
                      & F.col("w1").eqNullSafe(F.col("t1")) & F.col("w2").eqNullSafe(F.col("t2")))
     # What follows each match, up to the length of a copy with words inserted.
     reach = F.col("pairs") + F.when(F.col("exact"), 0).otherwise(F.greatest(F.lit(SLACK), F.floor(F.col("pairs") / 4)))
-    longest = max([len(text.split()) for text in (*phrases.values(), *templates.values())], default=0)
+    longest = max([len(text.split()) for text in (*phrases.values(), *templates.values(), *sum(map(list, later.values()), []))], default=0)
     ahead = Window.partitionBy("row_no", "template").orderBy("i").rangeBetween(0, longest + max(SLACK, longest // 4))
     spans = hits.select("row_no", "id", "n_words", "template", "label", "exact", "pairs", "at", "i",
                         (F.col("i") - F.col("led")).alias("start"), reach.cast("int").alias("reach"))

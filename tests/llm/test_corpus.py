@@ -164,6 +164,12 @@ def test_license_words_count_once_and_in_order(spark):
     assert {r.doc_id: (r.labels, r.score) for r in found.collect()} == {0: ("", 0.0), 1: ("", 0.0), 2: ("mpl", 1.0)}
 
 
+def test_later_paragraphs_of_licenses_are_found_alone(spark):
+    made = [(label, text) for label, texts in licenses.LATER_PARTS.items() for text in texts]
+    found = licenses.scan_licenses(spark.createDataFrame(made, "doc_id string, text string")).collect()
+    assert sorted((r.doc_id, r.labels) for r in found) == sorted((label, label) for label, _ in made)
+
+
 @pytest.mark.parametrize("large", [10 ** 9, 0])
 def test_repeated_bytes_match_all_windows(spark, docs, monkeypatch, large):
     monkeypatch.setattr(repeats, "ANCHOR_BYTES", large)
