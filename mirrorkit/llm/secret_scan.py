@@ -73,7 +73,7 @@ def labelled_words(text: str) -> Iterator[tuple[bool, str]]:
 def train_models(docs: DataFrame, text_col: str = "text", sample_documents: int = SAMPLE_DOCUMENTS) -> np.ndarray:
     """Log-likelihood ratio of each step between characters, random against ordinary.
 
-    Trained on about ``sample_documents`` documents, picked by a hash of their text. What a
+    Trained on about ``sample_documents`` documents, picked by a hash of their text; copies count once. What a
     sample rarely shows is filled in: after any character, random strings go on with any
     other alike, and ordinary words with the characters that they use most.
     """
@@ -81,7 +81,7 @@ def train_models(docs: DataFrame, text_col: str = "text", sample_documents: int
     total = docs.count()
     share = min(1.0, sample_documents / max(total, 1))
     text = F.coalesce(F.col(text_col), F.lit(""))
-    sample = docs.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(share * 1_000_000)).select(text.alias("text"))
+    sample = docs.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(share * 1_000_000)).select(text.alias("text")).distinct()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         steps: Counter = Counter()

@@ -273,6 +273,12 @@ def test_random_runs_inside_words_and_of_letters_alone(spark):
     assert secret_scan.masked(f"{path}considerations", ratios, "*") == f"{path}considerations"
 
 
+def test_copies_of_a_text_do_not_sway_the_models(spark):
+    made = [(i, f"considerations_{i} misunderstandings") for i in range(20)]
+    once, often = (spark.createDataFrame(made + made[:1] * n, "doc_id long, text string") for n in (0, 50))
+    assert np.array_equal(secret_scan.train_models(once), secret_scan.train_models(often))
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = np.random.default_rng(4)
     data = []
