@@ -10,11 +10,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorkit.llm import exact_dedup, lattice, licenses, packing, pieces, repeats, secret_scan, sharding, simhash, tokens, toxicity
+from mirrorkit.llm import (exact_dedup, lattice, licenses, merkle, packing, pieces, repeats, secret_scan, sharding, simhash,
+                           tokens, toxicity, whitening, windows)
 from mirrorkit.llm.rows import stored
 
 SHARDS = 24
 SEQUENCE_TOKENS = 2048
+WINDOW_TOKENS = 1024
 # Files of the folder that TOKENIZER_DIR names.
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -105,3 +107,29 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     cut = repeats.remove_repeats(_documents(spark, source_dir))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def pack_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cut all documents, in their order, into sequences of at most 1024 tokens with little padding."""
+    return windows.pack_in_order(_documents(spark, source_dir), _tokenizer_file(BYTE_RANKS), WINDOW_TOKENS)
+
+
+def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hash all documents into one root and check each row's witness against a changed copy.
+
+    In the copy every other document, by the checksum of its id, has lost its line breaks; the
+    witnesses of those that had any no longer lead to the root.
+    """
+    docs = _documents(spark, source_dir)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    text = F.when(changed, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    docs = docs.withColumn("copied_leaf", merkle.leaf_hash(["doc_id", "source", "lang", "n_chars", text]))
+    rows = merkle.build_manifest(docs, kept=["copied_leaf"]).withColumn("folded", merkle.folded("copied_leaf", "witness"))
+    digests = [merkle.hex_text(F.col(c)).alias(c) for c in ("leaf", "subroot", "root")]
+    return rows.select("doc_id", *digests, merkle.witness_hash("witness").alias("proof_sha256"),
+                       merkle.hex_text(F.col("folded")).alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Project all vectors on their four directions of greatest variance, scaled to variance 1."""
+    return whitening.whiten(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
