@@ -132,8 +132,8 @@ def _witnessed(nodes: DataFrame) -> DataFrame:
     if done.where("block_size > 1").isEmpty():
         return done.drop("block", "block_size")
     above = _witnessed(done.groupBy("tree", F.col("block").alias("place"), F.col("block_size").alias("size")).agg(
-        F.first("root").alias("digest")).withColumn("block", F.col("place")))
-    above = above.select("tree", "block", F.col("witness").alias("further"), F.col("root").alias("top"))
+        F.first("root").alias("digest")).withColumn("under", F.col("place")))
+    above = above.select("tree", F.col("under").alias("block"), F.col("witness").alias("further"), F.col("root").alias("top"))
     return done.join(above, ["tree", "block"]).select(
         *columns, F.concat("witness", "further").alias("witness"), F.col("top").alias("root"))
 

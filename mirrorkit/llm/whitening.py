@@ -108,7 +108,8 @@ def whiten(vectors: DataFrame, components: int = 4, steps: int = 256, id_col: st
             if len(batch):
                 yield pd.DataFrame({"x": list(deviations(stacked(batch["x"]), count, sums).astype(float) / count)})
 
-    factor = triangular_factor(fit.mapInPandas(centre, "x array<double>"), "x", dimensions)
+    centred = fit.mapInPandas(centre, "x array<double>")
+    factor = triangular_factor(centred, "x", dimensions) if count else np.zeros((0, 0))
     values, directions, total = principal_directions(factor, components)
     variances = values / max(count, 1)
     scaled = directions / np.sqrt(variances)
