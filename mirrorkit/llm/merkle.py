@@ -140,7 +140,7 @@ def _witnessed(nodes: DataFrame) -> DataFrame:
 
 def build_manifest(docs: DataFrame, columns: Sequence[str] = ("doc_id", "source", "lang", "n_chars", "text"),
                    id_col: str = "doc_id", source_col: str = "source", kept: Sequence[str] = ()) -> DataFrame:
-    """``doc_id, source, leaf, witness, subroot, root`` and the columns ``kept``, for every input row.
+    """``doc_id, source, leaf, witness, subroot, root`` and ``kept`` text or binary columns, for every input row.
 
     ``leaf`` is the hash of ``columns``; leaves of one source follow each other by id, nulls first,
     and equal ids by leaf. Sources follow each other by their UTF-8 bytes, a null source first.
@@ -150,12 +150,14 @@ def build_manifest(docs: DataFrame, columns: Sequence[str] = ("doc_id", "source"
     tree = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
     leaves = docs.select(tree.alias("tree"), F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
                          leaf_hash(columns).alias("digest"), *[F.col(c).alias(f"kept_{c}") for c in kept])
-    rows = _witnessed(_placed(leaves, ["doc_id", "digest"]))
+    # Ids travel as text, which keeps large ones exact beside nulls.
+    placed = _placed(leaves, ["doc_id", "digest"])
+    rows = _witnessed(placed.withColumn("doc_id", F.col("doc_id").cast("string")))
     sources = rows.groupBy(F.lit("").alias("tree"), F.col("tree").alias("name")).agg(F.first("root").alias("digest"))
     roots = _witnessed(_placed(sources, ["name"])).select(
         F.col("name").alias("tree"), F.col("witness").alias("further"), F.col("root").alias("top"))
     return rows.join(roots, "tree").select(
-        "doc_id", "source", F.col("digest").alias("leaf"), F.concat("witness", "further").alias("witness"),
+        F.col("doc_id").cast(docs.schema[id_col].dataType), "source", F.col("digest").alias("leaf"), F.concat("witness", "further").alias("witness"),
         F.col("root").alias("subroot"), F.col("top").alias("root"), *[F.col(f"kept_{c}").alias(c) for c in kept])
 
 

@@ -125,17 +125,18 @@ def whiten(vectors: DataFrame, components: int = 4, steps: int = 256, id_col: st
                                 "white": list(off.astype(float) / count @ scaled)})
 
     def projected(some: DataFrame) -> DataFrame:
-        return some.mapInPandas(project, f"vec_id {id_type}, deviation long, white array<double>")
+        return some.mapInPandas(project, "vec_id string, deviation long, white array<double>")
 
-    id_type = vectors.schema[id_col].dataType.simpleString()
     kept = range(len(values))
     error = 0.0
     if len(values):
-        white = projected(fit.select(F.lit(None).cast(id_type).alias("vec_id"), "x"))
+        white = projected(fit.select(F.lit("").alias("vec_id"), "x"))
         pairs = list(combinations_with_replacement(kept, 2))
         found = white.select(*[F.covar_pop(F.get("white", F.lit(i)), F.get("white", F.lit(j))) for i, j in pairs]).first()
         error = max(abs(c - (i == j)) for c, (i, j) in zip(found, pairs, strict=True))
     shares = F.array(*[F.lit(float(value / total)) for value in values]).cast("array<double>")
-    return projected(rows).select("vec_id", "deviation", F.posexplode("white").alias("at", "whitened")).select(
-        "vec_id", (F.col("at") + 1).alias("component"), F.lit(count).cast("long").alias("n"), "deviation", "whitened",
+    # Ids travel as text, which keeps large ones exact beside nulls.
+    found = projected(rows.select(F.col("vec_id").cast("string"), "x"))
+    return found.select("vec_id", "deviation", F.posexplode("white").alias("at", "whitened")).select(
+        F.col("vec_id").cast(vectors.schema[id_col].dataType), (F.col("at") + 1).alias("component"), F.lit(count).cast("long").alias("n"), "deviation", "whitened",
         F.get(shares, F.col("at")).alias("explained"), F.lit(float(error)).alias("identity_error"))

@@ -72,6 +72,6 @@ def test_tables_without_directions(spark):
 
 
 def test_deviations_beyond_64_bits_are_null(spark):
-    made = [(1, [1e30, 0.0], ""), (2, [0.0, 1.0], ""), (3, [0.0, 3.0], "")]
+    made = [(2 ** 60 + 1, [1e30, 0.0], ""), (None, [0.0, 1.0], ""), (3, [0.0, 3.0], "")]
     got = whitening.whiten(spark.createDataFrame(made, SCHEMA)).collect()
-    assert {r.vec_id for r in got} == {1, 2, 3} and {r.deviation for r in got} == {None}
+    assert {r.vec_id for r in got} == {2 ** 60 + 1, None, 3} and {r.deviation for r in got} == {None}
