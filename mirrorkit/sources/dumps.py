@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mirrorkit.functions.literals import FULL_INSERT, TUPLE, VALUE, typed_value, value_is_bad
+from mirrorkit.sources.line_ranges import DEFAULT_RANGE_BYTES, read_numbered_lines
 
 LINE_COLUMNS = ["dump_file", "line_no", "line"]
 
@@ -250,3 +251,16 @@ def file_checks(lines: DataFrame) -> DataFrame:
         "table_name", "has_create", "insert_lines", "tuples",
         ((F.col("_cut") == 0) & done).alias("complete"),
     )
+
+
+def read_dump_ranges(spark: SparkSession, path: str, table: str, range_bytes: int = DEFAULT_RANGE_BYTES) -> DataFrame:
+    """Typed rows of ``table`` from one dump file of any size, read by many tasks at once.
+
+    ``file_line_no`` and ``tuple_no``, both from 1, tell where in the file a row stands. The table's
+    definition is taken from the file itself, in a pass that keeps no INSERT line.
+    """
+    lines = read_numbered_lines(spark, path, range_bytes).select(F.lit(path).alias("dump_file"), "line_no", "line")
+    others = lines.where(~F.col("line").startswith("INSERT INTO")).checkpoint()
+    rows = decode_rows(lines, schema_from_definition(table_definition(others, table)), table, keep_position=True)
+    return rows.select(F.col("line_no").alias("file_line_no"), (F.col("tuple_no") + 1).alias("tuple_no"),
+                       *rows.columns[3:])

@@ -94,3 +94,38 @@ def test_propensity_scores_only_new_personal_vouchers(spark, sf001):
     want = {r[0] for r in v.where("shopper_id IS NOT NULL AND date_from >= '2024-07-01'")
             .select("voucher_id").collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_master_matches_row_by_row_choice(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    shoppers = spark.read.parquet(f"{path}/shopper.parquet").collect()
+    orders = spark.read.parquet(f"{path}/shop_order.parquet").collect()
+    loaded = dump_jobs.dump_load_table(spark, path).select("id_customer", "phone").collect()
+    addresses = dump_jobs.dump_load_latest(spark, path).collect()
+    group = union_find_groups(shoppers, loaded)
+
+    def latest(rows, tie):
+        return max(rows, key=lambda r: (r["date_upd"] is not None, r["date_upd"] or 0, tie(r)), default=None)
+
+    members, homes, bought = ({g: [] for g in group.values()} for _ in range(3))
+    for r in shoppers:
+        members[group[r["shopper_id"]]].append(r)
+    for rows, kept, owner in ((addresses, homes, "id_customer"), (orders, bought, "shopper_id")):
+        for r in rows:
+            if r[owner] in group and (kept is bought or (r["active"] == 1 and r["deleted"] == 0)):
+                kept[group[r[owner]]].append(r)
+    got = {r["group_id"]: r for r in customer_jobs.customer_master(spark, path).collect()}
+    assert got.keys() == members.keys()
+    for g, row in got.items():
+        account = latest(members[g], lambda r: -r["shopper_id"])
+        home = latest(homes[g], lambda r: r["id_address"])
+        valid = [o for o in bought[g] if o["valid"] == 1]
+        paid = [o["total_paid"] for o in valid if o["total_paid"] is not None]
+        assert (row["accounts"], row["valid_orders"], row["spend"]) == (len(members[g]), len(valid), sum(paid) if paid else None)
+        assert (row["email"], row["first_name"], row["last_name"]) == (
+            account["email"].strip(" \t\r\n\x0b\f").lower(), account["first_name"], account["last_name"])
+        assert (row["iso_country"], row["city"]) == ((home["iso_country"], home["city"]) if home else (None, None))
+        assert row["last_order_at"] == max((o["date_add"] for o in bought[g]), default=None)
+    assert sum(r["accounts"] for r in got.values()) == len(shoppers)
+    assert sum(r["valid_orders"] for r in got.values()) == sum(o["valid"] == 1 and o["shopper_id"] in group for o in orders)

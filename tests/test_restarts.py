@@ -27,9 +27,11 @@ def test_reopened_table_keeps_merges_past_compaction(spark):
 
 def test_carriage_returns_and_literals_in_scripts(spark):
     lines = [("a", 1, "SELECT 1\r"), ("a", 2, "FROM t;\r"),
-             ("b", 1, "DELIMITER //"), ("b", 2, "SELECT 8/'2'/2,"), ("b", 3, "1//")]
+             ("b", 1, "DELIMITER //"), ("b", 2, "SELECT 8/'2'/2,"), ("b", 3, "1//"),
+             ("c", 1, "-- note\rSELECT 2;\rSELECT\r3;\r")]
     got = split_statements(spark.createDataFrame(lines, "script_path string, line_no int, line string")).collect()
-    assert {(r.script_path, r.statement) for r in got} == {("a", "SELECT 1\r\nFROM t;"), ("b", "SELECT 8/'2'/2,\n1//")}
+    assert {(r.script_path, r.statement) for r in got} == {
+        ("a", "SELECT 1\nFROM t;"), ("b", "SELECT 8/'2'/2,\n1//"), ("c", "SELECT 2;"), ("c", "SELECT\n3;")}
 
 
 def test_sample_does_not_depend_on_files(spark):
