@@ -103,10 +103,14 @@ def embedding_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Remove every byte covered by a 400-byte string that starts anywhere else too."""
+    """Remove every byte covered by a 400-byte string that starts anywhere else too.
+
+    ``text`` is what remains, with a replacement character where a cut runs through a character.
+    """
     cut = repeats.remove_repeats(_documents(spark, source_dir))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
-                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                      F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def pack_windows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """Find passages that occur more than once, by exact byte comparison.
 
-Every window of ``length`` bytes names an anchor: the short gram in it with the smallest hash.
-Two equal windows name equal anchors, so windows are grouped by anchor and only anchors that
-occur twice are looked at again. Each group's text is then put in suffix order, and its
+Every window of ``length`` bytes names an anchor: the smallest hash among the short grams in it.
+Equal windows name equal anchors, whatever text they stand in, so windows are grouped by anchor
+and only anchors that occur again are looked at. Each group's text is then put in suffix order, and its
 Burrows-Wheeler transform is searched breadth first: an interval of suffixes that start alike is
 extended backwards by one character at a time, which yields common prefixes in increasing
 length. The search stops at ``length``. What is still undivided then occurs more than once.
 
-Equal stretches of text are merged, with their number, before they are grouped. The windows of
-an anchor that still gathers more text than one task should hold are grouped by a 128-bit digest
-of each window instead, which gathers nothing.
+Equal stretches of text are merged, with their number, before they are grouped. A gram that very
+many different texts share may still gather more text than one task should hold. The windows of
+such an anchor are dealt out again by anchors of longer grams, until each group fits; a gram as
+long as the window leaves equal windows only.
 """
 
 from __future__ import annotations
@@ -22,52 +23,75 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorkit.llm.rows import lasting_numbered, stored
+from mirrorkit.llm.rows import lasting_numbered, spread_join, stored
 
 GRAM = 64
 # Text that is put in suffix order at once, and the most that one anchor may gather.
 SORT_BYTES = 250_000
 ANCHOR_BYTES = 4_000_000
+# Windows hashed at once, and windows in one stretch of text.
+HASHED_WINDOWS = 1 << 21
+STRETCH_WINDOWS = 4_096
 # Stretches of text that a worker remembers having sent.
 SENT_STRETCHES = 200_000
 
 
-def gram_hashes(text: np.ndarray, gram: int = GRAM) -> np.ndarray:
-    """A hash of the ``gram`` bytes from each position; ``gram`` is a power of two."""
+def gram_hashes(text: np.ndarray, gram: int) -> np.ndarray:
+    """A hash of the ``gram`` bytes from each position."""
     table = np.random.default_rng(5).integers(0, 2 ** 64, 256, dtype=np.uint64)
-    h, size, power = table[text], 1, np.array([0x9E3779B97F4A7C15], np.uint64)
-    while size < gram:
-        h = h[:-size] * power + h[size:]
+    part, size, power = table[text], 1, np.array([0x9E3779B97F4A7C15], np.uint64)
+    h, done = None, 0
+    while size <= gram:
+        if gram & size:  # hashes of two neighbouring parts make that of both
+            h = part if h is None else h[:len(text) - done - size + 1] * power + part[done:]
+            done += size
+        if 2 * size <= gram:
+            part = part[:-size] * power + part[size:]
         size, power = 2 * size, power * power
-    h ^= h >> np.uint64(29)
+    h = h ^ (h >> np.uint64(29))
     h *= np.uint64(0xBF58476D1CE4E5B9)
     return h ^ (h >> np.uint64(32))
 
 
-def window_anchors(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window of ``length`` bytes, where its anchor lies; and the hash of every gram."""
-    h = gram_hashes(text)
-    bits = np.uint64(max(len(h) - 1, 1).bit_length())
-    # The place in the low bits makes values distinct, and the leftmost of equal hashes smallest.
-    least = (h >> bits << bits) | np.arange(len(h), dtype=np.uint64)
-    width, size = length - GRAM + 1, 1
+def least_within(h: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` neighbouring values."""
+    size = 1
     while 2 * size <= width:
-        least = np.minimum(least[:-size], least[size:])
+        h = np.minimum(h[:-size], h[size:])
         size *= 2
-    if size < width:
-        least = np.minimum(least[:size - width], least[width - size:])
-    return (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64), h
+    return np.minimum(h[:size - width], h[width - size:]) if size < width else h
 
 
-def anchor_runs(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
-    """``hash, first window, last window, anchor``: runs of windows that share an anchor."""
-    if len(text) < length:
-        return
-    at, h = window_anchors(np.frombuffer(text, np.uint8), length)
-    starts = np.flatnonzero(np.diff(at, prepend=-1))
-    ends = np.append(starts[1:], len(at)) - 1
-    anchors = at[starts]
-    yield from zip(h[anchors].astype(np.int64).tolist(), starts.tolist(), ends.tolist(), anchors.tolist(), strict=True)
+def anchor_runs(text: bytes, length: int, gram: int = GRAM) -> Iterator[tuple[int, int, int, bool]]:
+    """``anchor, first, last, again``: runs of neighbouring windows with one anchor.
+
+    ``again`` tells that the anchor's gram occurs more than once in the run, without which no
+    window in it can equal another. Long runs, which only repetitive text has, are cut where the
+    gram occurs, so that their parts are alike.
+    """
+    octets, width = np.frombuffer(text, np.uint8), length - gram + 1
+    for at in range(0, len(text) - length + 1, HASHED_WINDOWS):
+        h = gram_hashes(octets[at:at + HASHED_WINDOWS + length - 1], gram)
+        least = least_within(h, width)
+        starts = np.flatnonzero(np.diff(least, prepend=~least[:1]))
+        ends = np.append(starts[1:], len(least)) - 1
+        anchors, near = least[starts], np.lib.stride_tricks.sliding_window_view(h, width)
+        again = np.empty(len(starts), bool)
+        for low in range(0, len(starts), 1024):
+            lot = slice(low, low + 1024)
+            first = starts[lot] + (near[starts[lot]] == anchors[lot, None]).argmax(axis=1)
+            last = ends[lot] + width - 1 - (near[ends[lot], ::-1] == anchors[lot, None]).argmax(axis=1)
+            again[lot] = first != last
+        for anchor, first, last, more in zip(anchors.astype(np.int64).tolist(), starts.tolist(), ends.tolist(),
+                                             again.tolist(), strict=True):
+            if last - first >= STRETCH_WINDOWS:
+                places = np.flatnonzero(h[first:last + 1].astype(np.int64) == anchor) + first
+                while len(places) and last - first >= STRETCH_WINDOWS:
+                    places = places[np.searchsorted(places, first + STRETCH_WINDOWS // 2):]
+                    if len(places):
+                        yield anchor, at + first, at + int(places[0]) - 1, more
+                        first = int(places[0])
+            yield anchor, at + first, at + last, more
 
 
 def suffix_order(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -174,7 +198,7 @@ def whole_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rest
 
 
-def _small_anchors(stretches: DataFrame, length: int) -> DataFrame:
+def _searched(stretches: DataFrame, length: int) -> DataFrame:
     """Search the text of several anchors at once, never cutting through one."""
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in whole_anchors(batches):
@@ -184,66 +208,64 @@ def _small_anchors(stretches: DataFrame, length: int) -> DataFrame:
         search, "stretch binary, start int, end int")
 
 
-def _large_anchors(stretches: DataFrame, length: int) -> DataFrame:
-    """Group the single windows of stretches by digest."""
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                starts = range(len(row.text) - length + 1)
-                yield pd.DataFrame({"stretch": row.stretch, "start": starts, "copies": row.copies, "digest": [
-                    hashlib.blake2b(row.text[i:i + length], digest_size=16).digest() for i in starts]})
-
-    each = stretches.select("stretch", "text", "copies").mapInPandas(
-        windows, "stretch binary, start int, copies long, digest binary")
-    twice = each.groupBy("digest").agg(F.sum("copies").alias("n")).where("n > 1")
-    return each.join(twice, "digest").select("stretch", "start", (F.col("start") + length).cast("int").alias("end"))
-
-
-def find_repeats(docs: DataFrame, length: int = 400, text_col: str = "text") -> DataFrame:
-    """``row_no, start, end``: stretches of UTF-8 bytes covered by repeated strings of ``length`` bytes.
-
-    A string is repeated if it starts anywhere else too, in the same document or another. One
-    document may have overlapping stretches. Null texts are empty; ``length`` is at least GRAM.
-    """
-    texts = lasting_numbered(docs).select("row_no", F.coalesce(F.col(f"doc.{text_col}"), F.lit("")).alias("text"))
-    texts = texts.where(F.octet_length("text") >= length)
+def _repeated(texts: DataFrame, length: int, gram: int) -> DataFrame:
+    """``name, start, end``: where strings of ``length`` bytes occur again in binary texts with their ``copies``."""
+    kind = texts.schema["name"].dataType.simpleString()
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = [(row, anchor, first, last) for row, text in zip(batch["row_no"], batch["text"], strict=True)
-                   for anchor, first, last, _ in anchor_runs(text.encode(), length)]
-            yield pd.DataFrame(out, columns=["row_no", "anchor", "first", "last"])
-
-    named = stored(texts.mapInPandas(runs, "row_no long, anchor long, first int, last int"), "anchors")
-    twice = named.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    places = named.join(twice, "anchor").groupBy("row_no").agg(
+            out = [(name, copies, *run) for name, text, copies in zip(batch["name"], batch["text"], batch["copies"], strict=True)
+                   for run in anchor_runs(text, length, gram)]
+            yield pd.DataFrame(out, columns=["name", "copies", "anchor", "first", "last", "again"])
+
+    named = stored(texts.mapInPandas(runs, f"name {kind}, copies long, anchor long, first int, last int, again boolean"), "anchors")
+    twice = named.groupBy("anchor").agg(F.count("*").alias("n"), F.sum("copies").alias("all"), F.max("again").alias("again"))
+    twice = twice.where(F.col("again") | (F.col("all") > 1)).select("anchor", "n")
+    places = spread_join(named.drop("again", "copies"), twice, "anchor", named.count()).groupBy("name").agg(
         F.sort_array(F.collect_list(F.struct("first", "last", "anchor"))).alias("runs"))
-    again = stored(texts.join(places, "row_no"), "texts_with_anchors")
+    again = stored(texts.join(places, "name"), "texts_with_anchors")
 
     def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sent: set[bytes] = set()
         for batch in batches:
             out = []
-            for row, text, found in zip(batch["row_no"], batch["text"], batch["runs"], strict=True):
-                text = text.encode()
+            for name, text, copies, found in zip(*(batch[c] for c in ("name", "text", "copies", "runs")), strict=True):
                 for run in found:
                     part = text[run["first"]:run["last"] + length]
-                    name = hashlib.blake2b(part, digest_size=16).digest()
-                    out.append((row, run["first"], run["anchor"], name, None if name in sent else part))
-                    sent.add(name)
+                    stretch = hashlib.blake2b(part, digest_size=16).digest()
+                    out.append((name, copies, run["first"], run["anchor"], stretch, None if stretch in sent else part))
+                    sent.add(stretch)
             if len(sent) > SENT_STRETCHES:
                 sent.clear()
-            yield pd.DataFrame(out, columns=["row_no", "first", "anchor", "stretch", "text"])
-
-    cut = again.mapInPandas(stretches, "row_no long, first int, anchor long, stretch binary, text binary")
-    distinct = stored(cut.groupBy("anchor", "stretch").agg(F.max("text").alias("text"), F.count("*").alias("copies")),
-                      "stretches")
-    sizes = distinct.groupBy("anchor").agg(F.sum(F.octet_length("text")).alias("gathered"))
-    large = stored(sizes.where(F.col("gathered") > ANCHOR_BYTES).select("anchor"), "large_anchors")
-    found = _small_anchors(distinct.join(large, "anchor", "left_anti"), length).unionByName(
-        _large_anchors(distinct.join(large, "anchor", "left_semi"), length))
-    return cut.select("row_no", "first", "stretch").join(found, "stretch").select(
-        "row_no", (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("end")).alias("end"))
+            yield pd.DataFrame(out, columns=["name", "copies", "first", "anchor", "stretch", "text"])
+
+    cut = again.mapInPandas(stretches, f"name {kind}, copies long, first int, anchor long, stretch binary, text binary")
+    distinct = stored(cut.groupBy("anchor", "stretch").agg(
+        F.max("text").alias("text"), F.sum("copies").alias("copies"), F.count("*").alias("n")), "stretches")
+    sizes = distinct.groupBy("anchor").agg(F.sum(F.octet_length("text")).alias("gathered"), F.count("*").alias("n"))
+    large = stored(sizes.where((F.col("gathered") > ANCHOR_BYTES) & (F.col("n") > 1)).select("anchor"), "large_anchors")
+    if gram == length or large.isEmpty():
+        found = _searched(distinct, length)
+    else:
+        small = _searched(distinct.join(large, "anchor", "left_anti"), length)
+        rest = distinct.join(large, "anchor", "left_semi").select(F.col("stretch").alias("name"), "text", "copies")
+        found = small.unionByName(_repeated(rest, length, length - (length - gram) // 4).withColumnRenamed("name", "stretch"))
+    counted = stored(found.join(distinct.select("stretch", "n"), "stretch"), "repeated_stretches")
+    rows = distinct.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    return spread_join(cut.select("name", "first", "stretch"), counted, "stretch", rows).select(
+        "name", (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("end")).alias("end"))
+
+
+def find_repeats(docs: DataFrame, length: int = 400, text_col: str = "text") -> DataFrame:
+    """``row_no, start, end``: stretches of UTF-8 bytes covered by repeated strings of ``length`` bytes.
+
+    A string is repeated if it starts anywhere else too, in the same document or another. One
+    document may have overlapping stretches. Null texts are empty and texts may have any length;
+    ``length`` is at least GRAM.
+    """
+    texts = lasting_numbered(docs).select(F.col("row_no").alias("name"), F.col(f"doc.{text_col}").cast("binary").alias("text"),
+                                          F.lit(1).cast("long").alias("copies"))
+    return _repeated(texts.where(F.octet_length("text") >= length), length, GRAM).withColumnRenamed("name", "row_no")
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

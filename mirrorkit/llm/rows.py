@@ -13,6 +13,8 @@ from mirrorkit.session import fresh_folder
 
 # Rows that one task sorts when rows are ranked.
 ROWS_PER_BUCKET = 50_000
+# Parts of a join that one key may fill at most.
+JOIN_PARTS = 1_000
 # Row numbers that each file has to itself.
 MAX_FILE_ROWS = 1 << 40
 
@@ -83,3 +85,18 @@ def rank_within(rows: DataFrame, group: str, order: Sequence[str], name: str,
                          & (ranked["bucket_"] == shifts["of_"]))
     return joined.withColumn(name, (F.col("rank_") + F.col("shift_")).cast("long")).select(*rows.columns, name)
 
+
+
+def spread_join(rows: DataFrame, keys: DataFrame, key: str, total: int) -> DataFrame:
+    """``rows.join(keys, key)`` without ``n``, which tells how many of the ``total`` rows a key has.
+
+    Rows of a key with more than a thousandth of them all are dealt into parts, each of which meets
+    its own copy of the key. There are fewer than a thousand such keys, so they are broadcast.
+    """
+    most = total // JOIN_PARTS + 1
+    parts = F.ceil(F.col("n") / most).cast("int")
+    frequent = F.broadcast(keys.where(F.col("n") > most).select(key, parts.alias("parts_")).distinct())
+    dealt = rows.join(frequent, key, "left").withColumn(
+        "part_", F.pmod(F.xxhash64(*rows.columns), F.coalesce("parts_", F.lit(1))).cast("int")).drop("parts_")
+    copies = keys.withColumn("part_", F.explode(F.sequence(F.lit(0), parts - 1))).drop("n")
+    return dealt.join(copies, [key, "part_"]).drop("part_")

@@ -191,6 +191,25 @@ def test_repeated_bytes_match_all_windows(spark, docs, monkeypatch, large):
     assert sorted(got) == sorted(want)
 
 
+def test_short_text_is_found_inside_a_very_long_one(spark):
+    rng = np.random.default_rng(7)
+    long = bytes(rng.integers(97, 123, 9_000_000, dtype=np.uint8)).decode()
+    short, letters = long[5_000_123:5_000_523], "x" * 10_000_000
+    table = spark.createDataFrame([(1, long), (2, short), (3, letters), (4, "y" * 401), (5, "z" * 400)], "doc_id long, text string")
+    got = {r.doc_id: r for r in repeats.remove_repeats(rows.stored(table, "long_texts")).collect()}
+    assert [tuple(s) for s in got[1].spans] == [(5_000_123, 5_000_523)] and len(got[1].kept) == len(long) - 400
+    assert [bytes(got[i].kept) for i in (2, 3, 4, 5)] == [b"", b"", b"", b"z" * 400]
+
+
+def test_runs_cover_every_window_once():
+    rng = np.random.default_rng(3)
+    for text in (b"ab" * 9_000, bytes(rng.integers(97, 100, 5_000, dtype=np.uint8)), b"q" * 100, b"q" * 99):
+        for gram in (64, 90, 100):
+            runs = list(repeats.anchor_runs(text, 100, gram))
+            assert [i for _, a, b, _ in runs for i in range(a, b + 1)] == list(range(len(text) - 99))
+            assert max((b - a for _, a, b, _ in runs), default=0) < repeats.STRETCH_WINDOWS
+
+
 def test_equal_windows_by_comparison():
     rng = np.random.default_rng(1)
     for _ in range(60):
