@@ -1,11 +1,13 @@
-"""License scans by word pairs that line up with license templates.
-
-Every pair of neighbouring words in a document is joined to the places where the license
-templates hold the same pair. From each match on, the matches within about the template's
-length are checked: a phrase must follow word for word, and of a template enough pairs must
-follow in its own order, each counted once, so words may be inserted, changed or missing.
-Only the template table, a constant of this
-module, is broadcast; all else is one pass over the texts and one aggregation by document.
+"""License scans by word pairs that vote for the place where a license template would begin.
+
+The hash of every pair of neighbouring words in a document is joined to the places where the
+license templates hold the same pair. A match votes for a diagonal: its place in the document
+less its place in the template. A phrase that is quoted word for word gathers all its votes on one
+diagonal. Words that were inserted or left out spread a template over neighbouring diagonals, so
+each diagonal is merged with those shortly after it. Where the merged votes suffice, the span is
+verified: enough pairs must follow in the template's own order, each counted once. Only the
+template table, a constant of this module, is broadcast; all else is one pass over the texts and one
+shuffle by document.
 """
 
 from __future__ import annotations
@@ -74,7 +76,7 @@ LATER_PARTS = {
     "mpl": ["if a copy of the mpl was not distributed with this file you can obtain one at http mozilla org mpl 2 0"],
 }
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# Words that may be inserted into a copy of a template: a quarter of its length, or this many.
+# Diagonals that are merged lie within a quarter of the template's length, or this many.
 SLACK = 4
 # Share of a template's word pairs that a changed copy must still hold.
 MIN_COVERAGE = 0.6
@@ -140,19 +142,21 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     marks = F.broadcast(template_pairs(spark, phrases, templates, later))
     hits = each.join(marks, (F.xxhash64("w1", "w2") == marks["pair"])
                      & F.col("w1").eqNullSafe(F.col("t1")) & F.col("w2").eqNullSafe(F.col("t2")))
-    # What follows each match, up to the length of a copy with words inserted.
-    reach = F.col("pairs") + F.when(F.col("exact"), 0).otherwise(F.greatest(F.lit(SLACK), F.floor(F.col("pairs") / 4)))
+    # One document's matches meet in one place, where they are counted by diagonal.
+    of_template = ["row_no", "id", "n_words", "led", "template", "label", "exact", "pairs"]
+    diagonals = hits.repartition("row_no").groupBy(*of_template, (F.col("i") - F.col("at")).alias("diagonal")).agg(
+        F.count("*").alias("votes"), F.collect_list(F.struct("i", (-F.col("at")).alias("back"))).alias("matches"))
+    # Slack within which the diagonals of one copy lie; phrases allow none.
+    slack = F.when(F.col("exact"), 0).otherwise(F.greatest(F.lit(SLACK), F.floor(F.col("pairs") / 4))).cast("int")
     longest = max([len(text.split()) for text in (*phrases.values(), *templates.values(), *sum(map(list, later.values()), []))], default=0)
-    ahead = Window.partitionBy("row_no", "template").orderBy("i").rangeBetween(0, longest + max(SLACK, longest // 4))
-    spans = hits.select("row_no", "id", "n_words", "template", "label", "exact", "pairs", "at", "i",
-                        (F.col("i") - F.col("led")).alias("start"), reach.cast("int").alias("reach"))
+    ahead = Window.partitionBy("row_no", "template").orderBy("diagonal").rangeBetween(0, max(SLACK, longest // 4))
+    spans = diagonals.withColumn("slack", slack).withColumn("merged", F.flatten(F.collect_list("matches").over(ahead)))
+    spans = spans.withColumn("merged", F.filter("merged", lambda m: m["i"] + m["back"] <= F.col("diagonal") + F.col("slack")))
     # Of pairs at one place only one counts, so the later ones of the template come first.
-    spans = spans.withColumn("near", F.collect_list(F.struct("i", (-F.col("at")).alias("back"))).over(ahead))
-    spans = spans.withColumn("near", F.filter("near", lambda h: h["i"] < F.col("i") + F.col("reach")))
-    whole = (F.col("at") == 0) & (F.size(F.filter("near", lambda h: h["i"] + h["back"] == F.col("i"))) == F.col("pairs"))
-    enough = F.size(F.array_distinct(F.col("near.back"))) >= F.col("pairs") * MIN_COVERAGE
-    spans = spans.withColumn("coverage", F.when(F.col("exact"), whole.cast("double")).when(
-        enough, _in_order(F.array_sort("near")) / F.col("pairs")).otherwise(0.0))
+    enough = F.size("merged") >= F.col("pairs") * MIN_COVERAGE
+    verified = F.when(enough, _in_order(F.array_sort("merged")) / F.col("pairs")).otherwise(0.0)
+    spans = spans.withColumn("coverage", F.when(F.col("exact"), (F.col("votes") == F.col("pairs")).cast("double")).otherwise(verified))
+    spans = spans.withColumn("start", F.col("diagonal") - F.col("led"))
     found = F.col("label") != ""
     base = found & F.col("exact") & (F.col("coverage") == 1)
     any_label = base | (found & (F.col("coverage") >= MIN_COVERAGE))
