@@ -1,14 +1,19 @@
 """Near-duplicate vectors by hashing random projections to points of the E8 lattice.
 
-Each table projects unit vectors to eight dimensions and rounds them to the nearest point of
-E8, the densest packing there. A vector lies in that cell and also probes the neighbouring
-cells that it is closest to. Vectors that meet in a cell are compared by cosine in blocks, so
-a cell that holds a large group is split over tasks. Equal vectors are merged first.
+A projection of unit vectors to eight dimensions is rounded to the nearest point of E8, the
+densest packing there. A cell joins the points of one or more such projections. A vector lies in
+its own cell of each table and also probes, for each projection, the neighbouring cell that it is closest
+to. The more vectors there are, or the closer they lie together, the more projections a cell
+joins, so the number of vectors that meet in it stays level. More tables make up for what finer
+cells miss. Vectors that meet are compared by cosine in blocks, so a cell that holds a large group
+is split over tasks. Equal vectors are merged first.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
 from itertools import combinations, product
 
 import numpy as np
@@ -20,10 +25,13 @@ from mirrorkit.llm.links import components
 from mirrorkit.llm.rows import stored
 
 DIMENSIONS = 8
-TABLES = 6
-PROBES = 8
-# Lattice spacings per unit of a projected vector. Larger cells find more and compare more.
-SCALE = 1.2
+# Lattice spacings per unit of a projected vector.
+SCALE = 0.6
+# Tables by the number of projections that a cell joins: 1, 2, 3 or 4. With so many, two vectors
+# with a cosine of 0.98 miss each other in about three of 1,000 cases, and closer ones less often.
+TABLES = (4, 7, 12, 19)
+# Vectors that a vector should meet on average; beyond that, finer cells are tried.
+MEETINGS = 100
 SEED = 11
 # Vectors of a cell that one task compares with as many others.
 BLOCK = 1_000
@@ -58,18 +66,24 @@ def nearest_point(x: np.ndarray) -> np.ndarray:
     return np.where(closer[:, None], half, whole)
 
 
-def cells(units: np.ndarray, tables: int = TABLES, probes: int = PROBES) -> np.ndarray:
-    """Cell numbers per vector, table and probe; probe 0 is the vector's own cell."""
+def cells(units: np.ndarray, joined: int) -> np.ndarray:
+    """Cell numbers per vector, table and probe; probe 0 is the vector's own cell.
+
+    A cell's number is a sum with one term for each of its ``joined`` projections.
+    """
     rng = np.random.default_rng(SEED)
     steps = lattice_neighbours()
-    mix = rng.integers(1, 2 ** 62, (tables, DIMENSIONS), dtype=np.int64) | 1
-    out = np.empty((len(units), tables, probes + 1), np.int64)
-    for t in range(tables):
-        x = units @ rng.standard_normal((units.shape[1], DIMENSIONS)) * SCALE
-        own = nearest_point(x)
-        closest = np.argsort(-(x - own) @ steps.T, axis=1, kind="stable")[:, :probes]
-        points = np.concatenate([own[:, None], own[:, None] + steps[closest]], axis=1)
-        out[:, t] = ((2 * points).astype(np.int64) * mix[t]).sum(axis=2)
+    out = np.empty((len(units), TABLES[joined - 1], joined + 1), np.int64)
+    for t in range(out.shape[1]):
+        terms = np.empty((2, joined, len(units)), np.int64)
+        for k in range(joined):
+            x = units @ rng.standard_normal((units.shape[1], DIMENSIONS)) * SCALE
+            mix = rng.integers(1, 2 ** 62, DIMENSIONS, dtype=np.int64) | 1
+            own = nearest_point(x)
+            next_to = own + steps[((x - own) @ steps.T).argmax(axis=1)]
+            terms[:, k] = [((2 * points).astype(np.int64) * mix).sum(axis=1) for points in (own, next_to)]
+        out[:, t, 0] = terms[0].sum(axis=0)
+        out[:, t, 1:] = (out[:, t, :1].T - terms[0] + terms[1]).T
     return out
 
 
@@ -92,11 +106,7 @@ def group_near_vectors(vectors: DataFrame, min_cosine: float = 0.98, id_col: str
         F.min("vec_id").alias("least"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id()), "distinct_vectors")
 
-    key = ["label", "size", "slot", "cell"]
-    placed = stored(distinct.select("label", "v", "node").mapInPandas(
-        _place, "label long, size int, slot int, cell long, own boolean, node long"), "lattice_cells")
-    shared = placed.groupBy(*key).agg(F.count("*").alias("here"), F.max("own").alias("owned")).where("here > 1 and owned")
-    met = placed.join(shared, key).select(F.xxhash64(*key).alias("place"), "here", "node")
+    met = _meeting(distinct)
     links = _compared(met, distinct, min_cosine, _roots, "node long, root long")
     roots = stored(components(links, "node", "root"), "vector_groups")
 
@@ -115,6 +125,24 @@ def group_near_vectors(vectors: DataFrame, min_cosine: float = 0.98, id_col: str
                          component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept"))
 
 
+def _meeting(vectors: DataFrame) -> DataFrame:
+    """``place, here, node``: the cells in which vectors meet, ``here`` of them in each."""
+    key, count = ["label", "size", "slot", "cell"], max(vectors.count(), 1)
+    joined, best, load = min(max(1, math.ceil(math.log(count, 1000))), len(TABLES)), None, math.inf
+    while joined <= len(TABLES):
+        placed = stored(vectors.select("label", "v", "node").mapInPandas(
+            partial(_place, joined=joined), "label long, size int, slot int, cell long, own boolean, node long"), "lattice_cells")
+        shared = stored(placed.groupBy(*key).agg(F.count("*").alias("here"), F.max("own").alias("owned"))
+                        .where("here > 1 and owned"), "shared_cells")
+        now = (shared.agg(F.sum(F.col("here").cast("double") * F.col("here"))).first()[0] or 0.0) / count
+        if now > load / 2:
+            break  # large groups of near copies fill any cell
+        best, load, joined = placed.join(shared, key), now, joined + 1
+        if load <= MEETINGS:
+            break
+    return best.select(F.xxhash64(*key).alias("place"), "here", "node")
+
+
 def _units(vectors: pd.Series) -> np.ndarray:
     """Vectors of one length scaled to length 1; scaling by the largest part first avoids overflow."""
     x = np.stack(vectors.to_numpy()).astype(float)
@@ -122,11 +150,11 @@ def _units(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _place(batches: Iterator[pd.DataFrame], joined: int) -> Iterator[pd.DataFrame]:
     """One row per vector, table and probed cell."""
     for batch in batches:
         for size, part in batch.groupby(batch["v"].map(len)):
-            found = cells(_units(part["v"]))
+            found = cells(_units(part["v"]), joined)
             n, tables, probes = found.shape
             yield pd.DataFrame({
                 "label": np.repeat(part["label"].to_numpy(), tables * probes), "size": size,

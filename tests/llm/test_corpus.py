@@ -314,6 +314,20 @@ def test_toxicity_on_held_out_rows(spark):
     assert np.mean(held) > 0.95 and got[900] == got[901] < 0.5 and len(got) == 602
 
 
+@pytest.mark.parametrize("joined", [1, 2, 3, 4])
+def test_close_vectors_share_cells_of_any_size(joined):
+    rng = np.random.default_rng(5)
+    u, w = rng.standard_normal((2, 3000, 48))
+    u /= np.linalg.norm(u, axis=1, keepdims=True)
+    w -= (w * u).sum(axis=1, keepdims=True) * u
+    w /= np.linalg.norm(w, axis=1, keepdims=True)
+    a, b = lattice.cells(u, joined), lattice.cells(0.98 * u + np.sqrt(1 - 0.98 ** 2) * w, joined)
+    meet = (a[:, :, :1] == b).any(axis=(1, 2)) | (b[:, :, :1] == a).any(axis=(1, 2))
+    assert meet.mean() >= 0.99
+    own = a[:, 0, 0]
+    assert len(np.unique(own)) > len(own) * (0.3 if joined == 1 else 0.9)
+
+
 def test_vectors_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(lattice, "BLOCK", 7)
     rng = np.random.default_rng(2)
