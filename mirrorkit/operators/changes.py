@@ -12,6 +12,8 @@ one partial row per task before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,13 +88,20 @@ def snapshot_as_of(base: DataFrame, log: DataFrame, as_of: str) -> DataFrame:
     return apply_latest(base, latest, "shopper_id", SHOPPER_IMAGE_SCHEMA, SHOPPER_COLUMNS)
 
 
+def common_cut(log: DataFrame, tables: Sequence[str]) -> str | None:
+    """The latest moment, as text, that the feeds of all ``tables`` have reached; None without records.
+
+    A feed reaches to its latest commit. Tables without any record don't hold the others back.
+    """
+    reaches = log.where(F.col("source_table").isin(*tables)).groupBy("source_table").agg(F.max("commit_ts").alias("reach"))
+    return reaches.agg(F.min("reach").cast("string")).first()[0]
+
+
 def late_change_report(log: DataFrame, late_after_seconds: float = 3600.0) -> DataFrame:
     """Per table and commit date: changes, late changes and the largest delay."""
-    first = log.groupBy("change_id").agg(
-        F.min("source_table").alias("source_table"),
-        F.min("commit_ts").alias("commit_ts"),
-        F.min("arrival_ts").alias("arrival_ts"),
-    )
+    # Of records that share a change id, the one that arrived first counts, with all its fields.
+    first = log.groupBy("change_id").agg(F.min(F.struct("arrival_ts", "commit_ts", "source_table")).alias("first"))
+    first = first.select("first.*")
     lag = (F.timestamp_diff("MICROSECOND", F.col("commit_ts"), F.col("arrival_ts"))
            .cast("double") / F.lit(1e6))
     return (first.withColumn("_lag", lag)
@@ -151,9 +160,8 @@ FROM last WHERE op <> 'DELETE'
 """
 
 LATE_CHANGE_REPORT_SQL = """
-WITH c AS (SELECT change_id, MIN(source_table) AS source_table, MIN(commit_ts) AS commit_ts,
-                  MIN(arrival_ts) AS arrival_ts
-           FROM change_log GROUP BY change_id)
+WITH c AS (SELECT * FROM change_log
+           QUALIFY row_number() OVER (PARTITION BY change_id ORDER BY arrival_ts, commit_ts, source_table) = 1)
 SELECT source_table, CAST(commit_ts AS DATE) AS commit_date, COUNT(*) AS changes,
        COUNT(*) FILTER (WHERE epoch_us(arrival_ts) - epoch_us(commit_ts) > 3600000000) AS late_changes,
        MAX((epoch_us(arrival_ts) - epoch_us(commit_ts)) / 1e6) AS max_lag_seconds

@@ -17,6 +17,9 @@ SNAPSHOT_AS_OF = "2024-11-15 00:00:00"
 # Watermark left by the previous incremental order sync.
 ORDER_WATERMARK = "2024-10-01 00:00:00"
 
+GROUP_SNAPSHOT_COLUMNS = ["table_name", "row_key", "snapshot_at", "shop_id", "email", "first_name", "newsletter", "optin",
+                          "active", "deleted", "current_state", "valid", "total_paid", "date_upd"]
+
 
 def _t(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return ParquetSource(spark, source_dir).read(name)
@@ -59,6 +62,31 @@ def snapshot_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
                                   _t(spark, source_dir, "change_log"), SNAPSHOT_AS_OF)
 
 
+def consistent_group_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shopper and order copies as they stood at the latest moment that both feeds have reached.
+
+    Both are written as one table and published by one change of its view, so readers never see
+    the one without the other; ``shopper`` and ``shop_order`` are views on it.
+    """
+    log = _t(spark, source_dir, "change_log")
+    cut = changes.common_cut(log, ["shopper", "shop_order"])
+    parts, target = [], Target.create(spark, "group_snapshot")
+    for table, key, image, columns, types in (
+            ("shopper", "shopper_id", changes.SHOPPER_IMAGE_SCHEMA, changes.SHOPPER_COLUMNS, None),
+            ("shop_order", "order_id", changes.ORDER_IMAGE_SCHEMA, changes.ORDER_COLUMNS, changes.ORDER_TYPES)):
+        rows = _t(spark, source_dir, table).select(*columns)
+        if cut is not None:
+            rows = changes.apply_latest(rows, changes.latest_changes(log, table, cut), key, image, columns, types)
+        parts.append(rows.withColumnRenamed(key, "row_key").withColumn("table_name", F.lit(table)))
+    both = parts[0].unionByName(parts[1], allowMissingColumns=True)
+    both = both.withColumn("snapshot_at", F.lit(cut).cast("timestamp_ntz")).select(*GROUP_SNAPSHOT_COLUMNS)
+    target.replace(both, "group_snapshot")
+    for table, key, columns in (("shopper", "shopper_id", changes.SHOPPER_COLUMNS), ("shop_order", "order_id", changes.ORDER_COLUMNS)):
+        shown = ", ".join(f"row_key AS {key}" if c == key else c for c in columns)
+        target.publish_query(table, "group_snapshot", f"SELECT {shown} FROM {target.qualified('group_snapshot')} WHERE table_name = '{table}'")
+    return target.read("group_snapshot")
+
+
 def late_change_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Changes, late changes and the worst delay per table and commit day."""
     return changes.late_change_report(_t(spark, source_dir, "change_log"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorkit.operators import compare, sketches
+from mirrorkit.operators import compare, discovery, reconcile, sketches
 from mirrorkit.sources.tables import ParquetSource
 
 # Width of the key ranges compared by the range checksums.
@@ -71,3 +71,26 @@ def approx_heavy_shoppers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shoppers placing at least 1% of all orders, with estimated order counts."""
     found = sketches.heavy_hitters(_t(spark, source_dir, "shop_order"), "shopper_id", 0.01, 0.001)
     return found.select("shopper_id", F.col("est").alias("est_orders"))
+
+
+def reconcile_by_difference(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rows in which shopper and its distant copy differ, found by exchanging small summaries."""
+    return reconcile.reconcile_by_difference(_t(spark, source_dir, "shopper"), _t(spark, source_dir, "shopper_replica"))
+
+
+def rekeyed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows that shopper and its copy hold under different keys."""
+    return reconcile.rekeyed_rows(_t(spark, source_dir, "shopper"), _t(spark, source_dir, "shopper_replica"), "shopper_id")
+
+
+LINKED_TABLES = ("storefront", "shopper", "shop_order", "voucher", "order_voucher")
+
+
+def find_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The smallest sets of columns that tell the rows of each copied table apart."""
+    return discovery.unique_keys_report({n: _t(spark, source_dir, n) for n in (*LINKED_TABLES, "shopper_replica")})
+
+
+def find_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which columns of the copied tables refer to which."""
+    return discovery.find_references({n: _t(spark, source_dir, n) for n in LINKED_TABLES})

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mirrorkit.functions.names import split_table_lists
 from mirrorkit.operators.chunks import chunk_boundaries, scan_chunked, scan_page
+from mirrorkit.operators.clustering import clustered_copy, files_per_filter
 from mirrorkit.operators.compare import sync_report
 from mirrorkit.operators.sinks import Target, describe_columns
 from mirrorkit.operators.snapshots import replace_by_month
@@ -230,3 +231,12 @@ SYNC_WEEKLY_SQL = """
 SELECT 'shopper_replica' AS table_name, COUNT(*) AS source_rows, COUNT(*) AS target_rows
 FROM shopper_replica
 """
+
+
+def clustered_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copy the orders clustered by shop and date; per shop and month, the files that a query reads."""
+    target = Target.create(spark, "clustered")
+    clustered_copy(target, ParquetSource(spark, source_dir).read("shop_order"), "shop_order", ("shop_id", "date_add"))
+    month = F.date_format("date_add", "yyyy-MM")
+    return files_per_filter(target.read("shop_order"), {
+        "shop_id": (F.col("shop_id"), F.col("shop_id").cast("string")), "date_add": (month, month)})
