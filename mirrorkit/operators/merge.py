@@ -31,6 +31,7 @@ BUCKETS_PROPERTY = KEYED_PROPERTY
 ROWS_PER_BUCKET = 2_000_000
 DELTA_PROPERTY = "mirrorkit.delta_table"
 WHERE_PROPERTY = "mirrorkit.row_filter"
+ROWS_PROPERTY = "mirrorkit.base_rows"
 SEQ, DELETE = "_seq", "_delete"
 # A delta holding more rows than this share of the base is compacted after a merge.
 COMPACT_SHARE = 0.1
@@ -80,7 +81,7 @@ class KeyedTable:
             self.buckets = max(1, math.ceil(n / ROWS_PER_BUCKET))
         staged = rows.withColumn(KEY_BUCKET, key_bucket(self.key, self.buckets))
         staged = staged.repartition(self.buckets, KEY_BUCKET)
-        version, _ = self.target.stage(staged, self.name, partition_by=[KEY_BUCKET])
+        version, self._rows = self.target.stage(staged, self.name, partition_by=[KEY_BUCKET])
         self._visible, self._where = visible or rows.columns, where
         if self.deltas:
             self._new_delta(version, rows)
@@ -103,12 +104,15 @@ class KeyedTable:
             self.target.publish(self.name, version, columns=self._visible,
                                 properties=props, where=self._where)
             return
-        props[DELTA_PROPERTY] = self._delta
+        props |= {DELTA_PROPERTY: self._delta, ROWS_PROPERTY: str(self._rows)}
         self.target.publish_query(self.name, version, self._resolved_sql(version, self._visible,
                                                                        self._where), props)
 
-    def _resolved_sql(self, version: str, columns: list[str], where: str | None) -> str:
-        """Base rows of keys without delta rows, plus the latest delta row of the others."""
+    def _resolved_sql(self, version: str, columns: list[str], where: str | None, buckets: str = "TRUE") -> str:
+        """Base rows of keys without delta rows, plus the latest delta row of the others.
+
+        ``buckets`` is a condition on the bucket column, which chooses the folders read.
+        """
         cols = ", ".join(quote_ident(c) for c in columns)
         key = quote_ident(self.key)
         stored = [c for c in self.target.spark.table(self._q(version)).columns if c != KEY_BUCKET]
@@ -116,11 +120,11 @@ class KeyedTable:
         cond = f" WHERE {where}" if where else ""
         return (
             f"SELECT {cols} FROM ("
-            f"SELECT {all_cols} FROM {self._q(version)} b LEFT ANTI JOIN "
-            f"(SELECT DISTINCT {key}, {KEY_BUCKET} FROM {self._q(self._delta)}) d "
+            f"SELECT {all_cols} FROM (SELECT * FROM {self._q(version)} WHERE {buckets}) b LEFT ANTI JOIN "
+            f"(SELECT DISTINCT {key}, {KEY_BUCKET} FROM {self._q(self._delta)} WHERE {buckets}) d "
             f"ON b.{key} = d.{key} AND b.{KEY_BUCKET} = d.{KEY_BUCKET} "
             f"UNION ALL SELECT {all_cols} FROM (SELECT *, row_number() OVER "
-            f"(PARTITION BY {key} ORDER BY {SEQ} DESC) AS _rn FROM {self._q(self._delta)}) x "
+            f"(PARTITION BY {key} ORDER BY {SEQ} DESC) AS _rn FROM {self._q(self._delta)} WHERE {buckets}) x "
             f"WHERE _rn = 1 AND NOT {DELETE}) r{cond}")
 
     def stored(self) -> DataFrame:
@@ -131,6 +135,20 @@ class KeyedTable:
         stored = [c for c in full.columns if c != KEY_BUCKET]
         return self.target.sql(self._resolved_sql(self.version, stored, None))
 
+    def stored_near(self, keys: DataFrame) -> DataFrame:
+        """``stored()`` rows of the buckets that ``keys`` fall into; other buckets are not read.
+
+        ``keys`` holds keys in a column named like the table's key.
+        """
+        if self.buckets is None:
+            self.buckets = int(self.target.table_property(self.name, BUCKETS_PROPERTY))
+        touched = [r[0] for r in keys.select(key_bucket(self.key, self.buckets)).distinct().collect()]
+        within = f"{KEY_BUCKET} IN ({', '.join(map(str, sorted(touched)))})" if touched else "FALSE"
+        full = self.target.spark.table(self._q(self.version))
+        if not self._delta_name():
+            return full.where(within).drop(KEY_BUCKET)
+        return self.target.sql(self._resolved_sql(self.version, [c for c in full.columns if c != KEY_BUCKET], None, within))
+
     def _delta_name(self) -> str | None:
         # Read each time: another process may have compacted the table since.
         self._delta = self.target.table_property(self.name, DELTA_PROPERTY)
@@ -182,7 +200,7 @@ class KeyedTable:
         # table here so this session's readers see the new files.
         spark.catalog.refreshTable(self._q(self._delta))
         delta_rows = spark.table(self._q(self._delta)).count()
-        if delta_rows > COMPACT_SHARE * max(1, spark.table(self._q(self.version)).count()):
+        if delta_rows > COMPACT_SHARE * max(1, int(self.target.table_property(self.name, ROWS_PROPERTY))):
             return self.compact()
         return 0
 
@@ -201,7 +219,9 @@ class KeyedTable:
         old = self._delta
         self._visible = self._visible_columns()
         self._where = self.target.table_property(self.name, WHERE_PROPERTY) or None
-        self._new_delta(self.version, spark.table(self._q(self.version)).drop(KEY_BUCKET))
+        base = spark.table(self._q(self.version)).drop(KEY_BUCKET)
+        self._rows = base.count()
+        self._new_delta(self.version, base)
         self._publish(self.version)
         spark.sql(f"DROP TABLE IF EXISTS {self._q(old)}")
         return touched

@@ -43,10 +43,13 @@ def versioned_copy(copy: KeyedTable, base: DataFrame, columns: list[str]) -> Non
 
 def merge_change_batch(copy: KeyedTable, batch: DataFrame, source_table: str,
                        image_schema: str, columns: list[str]) -> int:
-    """Merge the changes of one batch that are newer than the copy's versions."""
+    """Merge the changes of one batch that are newer than the copy's versions.
+
+    Only the key buckets that the batch touches are read.
+    """
     key = copy.key
     latest = latest_changes(batch, source_table)
-    current = copy.stored().select(F.col(key).alias("row_key"), "_commit_ts", "_change_id")
+    current = copy.stored_near(latest.select(F.col("row_key").alias(key))).select(F.col(key).alias("row_key"), "_commit_ts", "_change_id")
     joined = latest.join(current, "row_key", "left")
     newer = joined.where(
         (F.col("_commit_ts").isNull() & F.col("_change_id").isNull())

@@ -25,6 +25,19 @@ def test_reopened_table_keeps_merges_past_compaction(spark):
     assert rows == {k: f"new{k // 5 * 5}" if k < 15 else "old" for k in range(20)} | {k: "new30" for k in range(30, 35)}
 
 
+def test_only_touched_buckets_are_read(spark):
+    target = Target.create(spark, "buckets")
+    for name, deltas in (("plain", False), ("delta", True)):
+        copy = KeyedTable(target, name, "k", buckets=16, deltas=deltas)
+        copy.create(spark.range(1000).selectExpr("id as k", "'old' as v"))
+        copy.merge(upserts=spark.createDataFrame([(5, "new")], "k long, v string"))
+        near = KeyedTable.open(target, name, "k").stored_near(spark.createDataFrame([(5,), (2000,)], "k long"))
+        rows = {r["k"]: r["v"] for r in near.collect()}
+        assert rows[5] == "new" and len(rows) < 300
+        assert {f.split("_key_bucket=")[1].split("/")[0] for f in near.inputFiles()} < {str(b) for b in range(16)}
+        assert copy.stored_near(spark.createDataFrame([], "k long")).isEmpty()
+
+
 def test_carriage_returns_and_literals_in_scripts(spark):
     lines = [("a", 1, "SELECT 1\r"), ("a", 2, "FROM t;\r"),
              ("b", 1, "DELIMITER //"), ("b", 2, "SELECT 8/'2'/2,"), ("b", 3, "1//"),
