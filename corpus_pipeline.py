@@ -3,6 +3,10 @@
 STAGES run in order. Each takes what the one before kept, as a table read back from storage,
 and returns its own result: toxic documents go, then copies, then near copies; secrets are
 masked; what is left is packed into sequences.
+
+Null and empty texts count as equal texts without words; one of them stays, unmasked. Rows that
+repeat are copies of each other. Columns besides ``doc_id`` and ``text`` are carried along, and
+``n_chars`` is counted again if there is one. An empty table gives an empty table at every stage.
 """
 
 from __future__ import annotations
@@ -38,6 +42,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """All documents, with secrets masked and their length counted again."""
     masked = secret_scan.redact(docs, secret_scan.train_models(docs))
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -252,15 +252,16 @@ def sampled_replica_check(source: DataFrame, target: DataFrame, fraction: float
     """Share of sampled source rows that no target row equals, with a 95% interval.
 
     A source row is in the sample if a seeded hash of its values falls below ``fraction``, so
-    the sample does not depend on how the rows are stored. The sample is semi-joined to
-    the target on all columns with null-safe equality.
+    the sample does not depend on how the rows are stored. Target rows equal to sampled ones have
+    the same hash, so the target is filtered likewise before anything is shuffled. The sample is
+    then semi-joined to it on all columns with null-safe equality.
     """
     rows = _comparable(source)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(c) for c in rows.columns]), 11) * F.lit(2.0 ** -53)
     sample = rows.where(draw < fraction)
     # Distinct target rows: repeated copies collapse map-side, so a row copied many
     # times neither multiplies join output nor lands on one task whole.
-    tgt = _comparable(target).distinct()
+    tgt = _comparable(target).where(draw < fraction).distinct()
     cond = [sample[c].eqNullSafe(tgt[c]) for c in tgt.columns]
     matched = sample.join(tgt, cond, "left_semi")
     n, matched = int(sample.count()), int(matched.count())
