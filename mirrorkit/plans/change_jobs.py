@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from mirrorkit.operators import changes
 from mirrorkit.operators.compare import replica_diff_by_key
 from mirrorkit.operators.merge import KeyedTable
+from mirrorkit.operators.restatement import restate, restated_days
+from mirrorkit.operators.shop import shop_revenue_daily
 from mirrorkit.operators.sinks import Target
 from mirrorkit.operators.watermarks import WatermarkStore
 from mirrorkit.sources.tables import ParquetSource
@@ -87,6 +89,16 @@ def consistent_group_snapshot(spark: SparkSession, source_dir: str) -> DataFrame
     return target.read("group_snapshot")
 
 
+def restated_shop_revenue(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:
+    """Shop days whose reported revenue no longer holds after the change feed; corrects the stored report."""
+    orders = _t(spark, source_dir, "shop_order")
+    target = target or Target.create(spark, "restated_revenue")
+    target.replace(shop_revenue_daily(orders), "shop_revenue_daily")
+    target.replace(restated_days(orders, _t(spark, source_dir, "change_log")), "restated_days")
+    restate(target, "shop_revenue_daily", target.read("restated_days"))
+    return target.read("restated_days")
+
+
 def late_change_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Changes, late changes and the worst delay per table and commit day."""
     return changes.late_change_report(_t(spark, source_dir, "change_log"))
