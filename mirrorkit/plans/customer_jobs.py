@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mirrorkit.operators import customers, history, identity, propensity, shop, subset
+from mirrorkit.operators import customers, erasure, history, identity, propensity, shop, subset
 from mirrorkit.operators.masking import mask_shoppers
 from mirrorkit.operators.sinks import Target
 from mirrorkit.plans.dump_jobs import DUMPED_KEY, DUMPED_TABLE
@@ -48,6 +48,16 @@ def customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.customer_master(shoppers, groups, addresses, _t(spark, source_dir, "shop_order"))
 
 
+def erase_deleted_customers(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:
+    """Copy the tables with personal data, then erase deleted customers from the copies; one receipt each."""
+    lines, schema = _address_dumps(spark, source_dir)
+    target = target or Target.create(spark, "erasure")
+    for name in ("shopper", "shop_order", "change_log"):
+        target.replace(_t(spark, source_dir, name), name)
+    target.replace(dumps.latest_rows(lines, schema, DUMPED_KEY, DUMPED_TABLE), DUMPED_TABLE)
+    return erasure.erase_deleted_customers(target)
+
+
 # The rows of the test copy: what the sampled customers own, then what copied rows refer to.
 SUBSET_WITH_REFERENCES_SQL = """
 WITH sampled AS (SELECT shopper_id FROM shopper WHERE shopper_id % 20 = 0),
