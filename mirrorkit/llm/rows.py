@@ -15,8 +15,6 @@ from mirrorkit.session import fresh_folder
 ROWS_PER_BUCKET = 50_000
 # Parts of a join that one key may fill at most.
 JOIN_PARTS = 1_000
-# Row numbers that each file has to itself.
-MAX_FILE_ROWS = 1 << 40
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -45,23 +43,24 @@ def numbered(docs: DataFrame) -> DataFrame:
 def lasting_numbered(docs: DataFrame) -> DataFrame:
     """``row_no, doc`` as in ``numbered``, with the same numbers on every read.
 
-    Rows of files are numbered by file and place in it. Rows that come from elsewhere, or that
-    a join or an explode has repeated, are written once with their numbers.
+    A file's rows are numbered on from a hash of its path. Should two rows get one number, because
+    the numbers of two files overlap or a join or an explode has repeated rows, the rows are written
+    once with other numbers. So are rows that come from elsewhere than files.
     """
     if docs.columns == ["row_no", "doc"]:
         return docs
-    path, place = F.col("_metadata.file_path").alias("path_"), F.col("_metadata.row_index").alias("place_")
+    # Half the range of a long leaves room to count on from any hash.
+    start = F.shiftright(F.xxhash64("_metadata.file_path"), 1)
     try:
-        places = docs.select(path, place)
+        rows = docs.select((start + F.col("_metadata.row_index")).alias("row_no"), F.struct("*").alias("doc"))
     except AnalysisException:
         return stored(numbered(docs), "numbered_rows")
-    files = places.groupBy("path_", "place_").agg(F.count("*").alias("n")).groupBy("path_").agg(F.max("n")).collect()
-    if any(most > 1 for _, most in files):
-        return stored(numbered(docs), "numbered_rows")
-    order = [(name, at * MAX_FILE_ROWS) for at, name in enumerate(sorted(name for name, _ in files))]
-    first = F.broadcast(docs.sparkSession.createDataFrame(order, "path_ string, first_ long"))
-    return docs.select(F.struct("*").alias("doc"), path, place).join(first, "path_").select(
-        (F.col("first_") + F.col("place_")).alias("row_no"), "doc")
+    # One bit per number: a stretch of numbers is unique if it has as many bits as rows.
+    bits = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("row_no")))
+    stretches = rows.groupBy(F.bitmap_bucket_number("row_no")).agg(F.count("*").alias("rows"), bits.alias("numbers"))
+    if stretches.where("rows > numbers").isEmpty():
+        return rows
+    return stored(numbered(docs), "numbered_rows")
 
 
 def rank_within(rows: DataFrame, group: str, order: Sequence[str], name: str,
@@ -86,7 +85,6 @@ def rank_within(rows: DataFrame, group: str, order: Sequence[str], name: str,
     return joined.withColumn(name, (F.col("rank_") + F.col("shift_")).cast("long")).select(*rows.columns, name)
 
 
-
 def spread_join(rows: DataFrame, keys: DataFrame, key: str, total: int) -> DataFrame:
     """``rows.join(keys, key)`` without ``n``, which tells how many of the ``total`` rows a key has.
 
