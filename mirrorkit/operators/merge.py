@@ -4,7 +4,9 @@ A keyed table is stored in a fixed number of hash buckets of its key (one partit
 folder per bucket). A merge rewrites only the buckets its changes touch: the touched
 buckets' rows are read, changed keys are replaced or removed, and the result is staged
 and then swapped in bucket by bucket with dynamic partition overwrite. Buckets left
-without rows are dropped. Re-running a merge with the same changes changes nothing.
+without rows are dropped. That writes each touched bucket twice, so changes that touch half of
+the buckets or more are merged into a new version of the table instead, which is written once and
+then published. Re-running a merge with the same changes changes nothing.
 
 For frequent small merges a keyed table can keep a delta instead (merge on read): a merge
 appends its changes, with a sequence number, to a delta table clustered the same way;
@@ -185,7 +187,18 @@ class KeyedTable:
             changes = changes.unionByName(p)
         if self._delta_name():
             return self._append_delta(changes)
-        return self._rewrite(changes)
+        before = self.version
+        touched, version = self._rewrite(changes)
+        if version != before:
+            self._replace(version)
+        return touched
+
+    def _replace(self, version: str) -> None:
+        """Show ``version`` as readers saw the one before it, which is dropped if this object wrote it."""
+        self._visible = self.target.read(self.name).columns
+        self._where = self.target.table_property(self.name, WHERE_PROPERTY) or None
+        self._publish(version)
+        self.target.keep_latest(self.name, 1)
 
     def _append_delta(self, changes: DataFrame) -> int:
         """Append one merge's changes to the delta; compact when it has grown large."""
@@ -215,50 +228,56 @@ class KeyedTable:
         base_cols = [c for c in spark.table(self._q(self.version)).columns if c != KEY_BUCKET]
         changes = latest.select(F.col(self.key), *[F.col(f"_l.{c}").alias(c)
                                                    for c in base_cols + [DELETE] if c != self.key])
-        touched = self._rewrite(changes)
+        touched, version = self._rewrite(changes)
         old = self._delta
-        self._visible = self._visible_columns()
-        self._where = self.target.table_property(self.name, WHERE_PROPERTY) or None
-        base = spark.table(self._q(self.version)).drop(KEY_BUCKET)
+        base = spark.table(self._q(version)).drop(KEY_BUCKET)
         self._rows = base.count()
-        self._new_delta(self.version, base)
-        self._publish(self.version)
+        self._new_delta(version, base)
+        self._replace(version)
         spark.sql(f"DROP TABLE IF EXISTS {self._q(old)}")
         return touched
 
-    def _visible_columns(self) -> list[str]:
-        return self.target.read(self.name).columns
+    def _rewrite(self, changes: DataFrame) -> tuple[int, str]:
+        """Copy-on-write merge of ``changes`` (table columns plus the delete flag).
 
-    def _rewrite(self, changes: DataFrame) -> int:
-        """Copy-on-write merge of ``changes`` (table columns plus the delete flag)."""
+        Returns the number of buckets touched and the version that holds the merged rows: the
+        published one, or a new one that is yet to be published.
+        """
         spark = self.target.spark
-        full = quote_ident(self.target.namespace, self.version)
+        version = self.version
+        full = quote_ident(self.target.namespace, version)
         stored = spark.table(full)
         columns = [c for c in stored.columns if c != KEY_BUCKET]
         # The changes are computed once and kept in a staging table: their inputs (a diff
         # of two tables, a feed reduced per key) are too costly to evaluate once per use.
-        pending = f"{self.version}__changes_{new_run_id()}"
+        pending = f"{version}__changes_{new_run_id()}"
         self.target.stage(changes.withColumn(KEY_BUCKET, key_bucket(self.key, self.buckets)),
                           pending, version=pending)
         changed = spark.table(quote_ident(self.target.namespace, pending))
         touched = sorted(r[0] for r in changed.select(KEY_BUCKET).distinct().collect())
-        if not touched:
-            spark.sql(f"DROP TABLE IF EXISTS {quote_ident(self.target.namespace, pending)}")
-            return 0
-        current = stored.where(F.col(KEY_BUCKET).isin(touched))
-        kept = current.join(changed.select(self.key), self.key, "left_anti")
-        new_rows = kept.unionByName(
-            changed.where(~F.col(DELETE)).select(*columns, KEY_BUCKET))
-        stage = f"{self.version}__merge_{new_run_id()}"
-        new_rows = new_rows.select(*columns, KEY_BUCKET).repartition(len(touched), KEY_BUCKET)
-        self.target.stage(new_rows, stage, partition_by=[KEY_BUCKET], version=stage)
-        staged = spark.table(quote_ident(self.target.namespace, stage))
+        made = [pending]
+        if touched:
+            anew = 2 * len(touched) >= self.buckets
+            current = stored if anew else stored.where(F.col(KEY_BUCKET).isin(touched))
+            kept = current.join(changed.select(self.key), self.key, "left_anti")
+            new_rows = kept.unionByName(changed.where(~F.col(DELETE)).select(*columns, KEY_BUCKET))
+            new_rows = new_rows.select(*columns, KEY_BUCKET).repartition(self.buckets if anew else len(touched), KEY_BUCKET)
+            if anew:
+                version, _ = self.target.stage(new_rows, self.name, partition_by=[KEY_BUCKET])
+            else:
+                made.append(f"{version}__merge_{new_run_id()}")
+                self.target.stage(new_rows, made[-1], partition_by=[KEY_BUCKET], version=made[-1])
+                self._swap_in(spark.table(quote_ident(self.target.namespace, made[-1])), full, touched)
+        for name in made:
+            spark.sql(f"DROP TABLE IF EXISTS {quote_ident(self.target.namespace, name)}")
+        return len(touched), version
+
+    def _swap_in(self, staged: DataFrame, full: str, touched: list[int]) -> None:
+        """Put the staged rows of the ``touched`` buckets in place of those of table ``full``."""
+        spark = self.target.spark
         overwrite_partitions(staged, full)
         spark.catalog.refreshTable(full)
         filled = {r[0] for r in staged.select(KEY_BUCKET).distinct().collect()}
         for b in touched:
             if b not in filled:
                 spark.sql(f"ALTER TABLE {full} DROP IF EXISTS PARTITION ({KEY_BUCKET} = {b})")
-        for made in (stage, pending):
-            spark.sql(f"DROP TABLE IF EXISTS {quote_ident(self.target.namespace, made)}")
-        return len(touched)
