@@ -144,6 +144,13 @@ def test_pairs_of_fingerprints(spark, distance):
                    if a < b and ((a ^ b) & (2 ** 64 - 1)).bit_count() <= distance}
 
 
+def test_near_pairs_are_not_broadcast(spark, capsys):
+    # Each fingerprint has dozens of keys, so even a small table of them outgrows the driver's memory.
+    simhash.near_pairs(spark.range(100).selectExpr("xxhash64(id) AS fp"), 3).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_license_phrases_and_changed_templates(spark, docs):
     got = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
     assert (got[11].n_words, got[11].n_base, got[11].first_word, got[11].last_word) == (8, 3, 0, 5)
