@@ -31,6 +31,8 @@ KEY_BUCKET = "_key_bucket"
 BUCKETS_PROPERTY = KEYED_PROPERTY
 # Rows per key bucket when a keyed table is created; a merge rewrites whole buckets.
 ROWS_PER_BUCKET = 2_000_000
+# Tasks that share the rows of one bucket when it is written, so that none has to sort a whole one.
+TASKS_PER_BUCKET = 8
 DELTA_PROPERTY = "mirrorkit.delta_table"
 WHERE_PROPERTY = "mirrorkit.row_filter"
 ROWS_PROPERTY = "mirrorkit.base_rows"
@@ -43,6 +45,11 @@ def key_bucket(key: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def _dealt(rows: DataFrame, key: str) -> DataFrame:
+    """Rows of key buckets dealt to tasks; Spark joins parts that are small."""
+    return rows.repartition(F.col(KEY_BUCKET), F.pmod(F.xxhash64(F.lit("task"), key), F.lit(TASKS_PER_BUCKET)))
+
+
 @dataclass
 class KeyedTable:
     """A published target table whose rows are clustered by a hash of ``key``."""
@@ -82,8 +89,7 @@ class KeyedTable:
             n = rows.count()
             self.buckets = max(1, math.ceil(n / ROWS_PER_BUCKET))
         staged = rows.withColumn(KEY_BUCKET, key_bucket(self.key, self.buckets))
-        staged = staged.repartition(self.buckets, KEY_BUCKET)
-        version, self._rows = self.target.stage(staged, self.name, partition_by=[KEY_BUCKET])
+        version, self._rows = self.target.stage(_dealt(staged, self.key), self.name, partition_by=[KEY_BUCKET])
         self._visible, self._where = visible or rows.columns, where
         if self.deltas:
             self._new_delta(version, rows)
@@ -261,7 +267,7 @@ class KeyedTable:
             current = stored if anew else stored.where(F.col(KEY_BUCKET).isin(touched))
             kept = current.join(changed.select(self.key), self.key, "left_anti")
             new_rows = kept.unionByName(changed.where(~F.col(DELETE)).select(*columns, KEY_BUCKET))
-            new_rows = new_rows.select(*columns, KEY_BUCKET).repartition(self.buckets if anew else len(touched), KEY_BUCKET)
+            new_rows = _dealt(new_rows.select(*columns, KEY_BUCKET), self.key)
             if anew:
                 version, _ = self.target.stage(new_rows, self.name, partition_by=[KEY_BUCKET])
             else:
