@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 from mirrorkit.sources.dumps import accepted_lines, decode_rows, quarantine
 from mirrorkit.streaming.sinks import BatchLog, run_available
 
+# Files that one micro-batch loads at most: each batch has a fixed cost, however small its files are.
+FILES_PER_BATCH = 1_000
+
 QUARANTINE_SCHEMA = "dump_file string, line_no int, reason string"
 
 
@@ -27,7 +30,7 @@ def _lines(files: DataFrame) -> DataFrame:
 
 def ingest_dump_stream(spark: SparkSession, folder: str, table: str, schema: StructType,
                        rows: BatchLog, rejected: BatchLog, checkpoint: str,
-                       files_per_batch: int = 1) -> None:
+                       files_per_batch: int = FILES_PER_BATCH) -> None:
     """Load every dump file in ``folder`` not loaded before; cut-off statements go aside."""
     files = (spark.readStream.option("wholetext", True).option("maxFilesPerTrigger", files_per_batch)
              .text(folder).select(F.col("_metadata.file_path").alias("dump_file"), "value"))
