@@ -15,19 +15,33 @@ from mirrorkit.operators.compare import row_digest
 SAMPLE_ROWS = 10_000
 # Column sets tested in one pass.
 SETS_PER_PASS = 64
+# One digest in so many is looked at before all of them are.
+FIRST_PART = 16
 # Share of a column's distinct values that must occur in the column it refers to, in percent.
 MIN_FOUND = 95
 
 
 def _repeated_sets(df: DataFrame, sets: list[tuple[str, ...]]) -> set[tuple[str, ...]]:
-    """Those column sets in which two rows agree."""
+    """Those column sets in which two rows agree.
+
+    Rows that agree share their digest, so a fixed part of all digests holds every copy of the rows
+    in it. That part is searched first and rules out most sets; only the rest is searched in full.
+    """
+    digests = df.select(*[row_digest(df, [c]).alias(c) for c in df.columns])
+    cells = digests.select(*[F.xxhash64(c).alias(f"a{i}") for i, c in enumerate(digests.columns)],
+                           *[F.xxhash64(F.lit(1), c).alias(f"b{i}") for i, c in enumerate(digests.columns)])
+    place = {c: i for i, c in enumerate(df.columns)}
     out: set[tuple[str, ...]] = set()
-    for at in range(0, len(sets), SETS_PER_PASS):
-        some = sets[at:at + SETS_PER_PASS]
-        values = F.array(*[F.struct(F.lit(i).alias("set"), row_digest(df, list(columns)).alias("value"))
-                           for i, columns in enumerate(some)])
-        twice = df.select(F.explode(values).alias("v")).groupBy("v").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        out |= {some[r[0]] for r in twice.select("v.set").distinct().collect()}
+    for part in (FIRST_PART, 1):
+        left = [s for s in sets if s not in out]
+        for at in range(0, len(left), SETS_PER_PASS):
+            some = left[at:at + SETS_PER_PASS]
+            values = F.array(*[F.struct(F.lit(i).alias("set"), F.xxhash64(*[f"a{place[c]}" for c in columns]).alias("a"),
+                                        F.xxhash64(*[f"b{place[c]}" for c in columns]).alias("b"))
+                               for i, columns in enumerate(some)])
+            searched = cells.select(F.explode(values).alias("v")).select("v.*").where(F.pmod("a", F.lit(part)) == 0)
+            twice = searched.groupBy("set", "a", "b").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+            out |= {some[r[0]] for r in twice.select("set").distinct().collect()}
     return out
 
 
@@ -36,7 +50,7 @@ def find_unique_keys(df: DataFrame, most_columns: int = 3) -> list[tuple[str, ..
 
     Sets are tried by size, and those that contain a key already found are skipped. A bounded
     sample rules out most sets: two rows that agree in it are proof enough. The rest is tested on
-    all rows, by digests in which nulls equal nulls.
+    all rows, by digests of 128 bits in which nulls equal nulls.
     """
     if _repeated_sets(df, [tuple(df.columns)]):
         return []

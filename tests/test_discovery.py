@@ -41,6 +41,25 @@ def test_a_repeated_row_leaves_no_key(spark):
     assert discovery.find_unique_keys(swapped) == [("a", "b")]
 
 
+def test_sets_with_copies_are_ruled_out_by_a_part_of_the_digests(spark, monkeypatch):
+    monkeypatch.setattr(discovery, "row_digest", counted := Counted(discovery.row_digest))
+    rows = spark.range(2000).selectExpr("id AS a", "id % 1000 AS b", "id % 999 AS c")
+    assert discovery._repeated_sets(rows, [("a",), ("b",), ("c",), ("b", "c")]) == {("b",), ("c",)}
+    # One digest per column, however many sets are searched.
+    assert counted.calls == 3
+
+
+class Counted:
+    """A function that counts its calls."""
+
+    def __init__(self, function):
+        self.function, self.calls = function, 0
+
+    def __call__(self, *args):
+        self.calls += 1
+        return self.function(*args)
+
+
 @FOLDERS
 def test_references_match_all_column_pairs(spark, request, folder):
     path, values = request.getfixturevalue(folder), {}
