@@ -27,7 +27,7 @@ RANK = "_rank"
 BUCKET = "_bucket"
 
 # Rows per ranking bucket: one task sorts one bucket.
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
+DEFAULT_ROWS_PER_BUCKET = 250_000
 # Keys sampled per bucket to place the split points.
 SAMPLED_PER_BUCKET = 32
 SAMPLE_SEED = 5
@@ -66,7 +66,7 @@ def plan_buckets(df: DataFrame, order_by, rows_per_bucket: int = DEFAULT_ROWS_PE
                  rows: int | None = None) -> Buckets:
     """Buckets of about ``rows_per_bucket`` rows in key order.
 
-    The sample holds ``SAMPLED_PER_BUCKET`` keys per bucket, one key for about 60,000 rows by
+    The sample holds ``SAMPLED_PER_BUCKET`` keys per bucket, one key for about 8,000 rows by
     default; one split point per bucket reaches the driver.
     """
     n = df.count() if rows is None else rows

@@ -18,7 +18,7 @@ from mirrorkit.operators.sinks import Target, WriteResult
 # Each column is cut into 2 ** BAND_BITS bands.
 BAND_BITS = 6
 MIN_FILES = 16
-ROWS_PER_FILE = 5_000_000
+ROWS_PER_FILE = 500_000
 FILE_COLUMN = "file_part"
 
 
@@ -38,10 +38,13 @@ def curve_place(df: DataFrame, columns: tuple[str, str]) -> Column:
     bounds = df.select(*[F.percentile_approx(_number(df, c), cuts, 10_000).alias(c) for c in columns]).first()
     place = F.lit(0)
     for at, column in enumerate(columns):
-        edges = F.array(*[F.lit(b) for b in bounds[column] or []]).cast("array<double>")
-        band = F.coalesce(F.size(F.filter(edges, lambda edge: edge < _number(df, column))), F.lit(0))
-        for bit in range(BAND_BITS):
-            place = place + F.shiftleft(F.shiftright(band, bit).bitwiseAND(F.lit(1)), 2 * bit + at)
+        edges = [F.lit(float(b)) for b in bounds[column] or []]
+        number = _number(df, column)
+        # The band is the number of edges below the value: the value's place among them when sorted.
+        band = F.coalesce(F.array_position(F.sort_array(F.array(*edges, number)), number) - 1, F.lit(0)).cast("int")
+        # Looking the spread bits up keeps the band in one expression, which Spark works out once a row.
+        spread = [sum((i >> bit & 1) << 2 * bit + at for bit in range(BAND_BITS)) for i in range(2 ** BAND_BITS)]
+        place = place + F.get(F.array(*[F.lit(s) for s in spread]), band)
     return place
 
 
