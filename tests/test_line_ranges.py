@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from mirrorkit.sources import line_ranges
 from mirrorkit.sources.line_ranges import LineRangeReader, read_numbered_lines
 
 TEXTS = {
@@ -40,3 +41,24 @@ def test_numbers_run_through_the_file(spark, tmp_path, size):
     path.write_bytes(TEXTS["mixed"].encode())
     got = read_numbered_lines(spark, str(path), size).collect()
     assert sorted((r.line_no, r.line) for r in got) == list(enumerate(expected(TEXTS["mixed"]), 1))
+
+
+@pytest.mark.parametrize("tasks", [2, 3, 8])
+def test_a_task_reads_many_small_ranges(tmp_path, monkeypatch, tasks):
+    path = tmp_path / "lines.txt"
+    path.write_bytes(TEXTS["mixed"].encode())
+    for size in (1, 5, 17):
+        readers = [LineRangeReader(str(path), size, counting, tasks) for counting in (False, True)]
+        ranges = -(-path.stat().st_size // size)
+        parts = readers[0].partitions()
+        assert tasks <= len(parts) < ranges
+        lines = []
+        for part in parts:
+            here = [row for batch in readers[0].read(part) for row in batch.to_pylist()]
+            assert [row["line_in_task"] for row in here] == list(range(1, len(here) + 1))
+            assert [batch.column("lines").to_pylist() for batch in readers[1].read(part)] == [[len(here)]]
+            lines += [row["line"] for row in here]
+        assert lines == expected(TEXTS["mixed"])
+    # A large file still gets more tasks as it grows.
+    monkeypatch.setattr(line_ranges, "TASK_BYTES", 20)
+    assert len(LineRangeReader(str(path), 5, False, tasks).partitions()) == -(-path.stat().st_size // 20)
